@@ -19,6 +19,9 @@ _VIEW_ORDER = [
     "normalized_months",
     "daily_visit_counts",
     "month_year_grid",
+    "site_stations",
+    "hourly_rain",
+    "modelling_rows",
 ]
 
 

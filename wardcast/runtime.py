@@ -65,3 +65,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_library_code() -> None:
+    """Send this package's code to Python workers along with each function.
+
+    Grouped-map functions defined here are pickled by value, so executors do
+    not need the package installed to run them.
+    """
+    import wardcast
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(wardcast)
