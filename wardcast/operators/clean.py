@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,16 +112,18 @@ def visit_features(
     gazetteer: DataFrame,
     fallback: DataFrame,
     holiday_match: str = "timestamp",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Type, repair and enrich every raw visit; no row is dropped.
 
     Narrow transformations plus broadcast joins to the small side tables, so
-    the whole step runs as one stage without a shuffle.
+    the whole step runs as one stage without a shuffle. ``extra`` raw columns
+    (such as ``received_at``) are carried through unchanged.
     """
     typed = calendar_parts(coerce_types(visit_log))
     flagged = flag_holidays(typed, holidays, match=holiday_match)
     located = attach_coordinates(flagged, gazetteer, fallback)
-    return located.select(*VISIT_FEATURE_COLUMNS)
+    return located.select(*VISIT_FEATURE_COLUMNS, *extra)
 
 
 def _in_excluded_period(d: Column) -> Column:

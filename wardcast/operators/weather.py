@@ -143,8 +143,8 @@ def trailing_rain(
         .withColumn("_next", F.last(reading, ignorenulls=True).over(down))
         .filter(F.col("_is_obs") == 0)
     )
-    d_prev = F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("_prev.t").cast("timestamp"))
-    d_next = F.unix_micros(F.col("_next.t").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
+    d_prev = F.timestamp_diff("MICROSECOND", F.col("_prev.t"), F.col("ts"))
+    d_next = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("_next.t"))
     take_prev = F.col("_prev").isNotNull() & (F.col("_next").isNull() | (d_prev <= d_next))
     dist = F.when(take_prev, d_prev).otherwise(d_next)
     value = F.when(take_prev, F.col("_prev.v")).otherwise(F.col("_next.v"))

@@ -175,3 +175,61 @@ def approx_age_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000)
             F.col("_q")[2].cast("int").alias("q75"),
         )
     )
+
+
+AUDIT_REPORTS = [
+    "null_profile",
+    "null_cooccurrence",
+    "missing_by_month",
+    "missing_rows_profile",
+    "duplicate_rows",
+    "distinct_counts",
+    "distinct_values_by",
+    "entity_coverage",
+    "describe_numeric",
+    "out_of_range",
+    "out_of_domain",
+    "invalid_dates",
+    "malformed_times",
+    "value_counts",
+    "top_date_prefixes",
+    "unlocated_hospitals",
+]
+
+
+def audit_visits(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Run every data-quality report and publish each one as a table under ``output_dir``.
+
+    The typed visits are checkpointed once and shared by the reports. Returns
+    one row per report with its location and row count.
+    """
+    from wardcast.runtime import cut_lineage, new_work_dir
+    from wardcast.sources.sinks import write_table
+
+    out = (output_dir or new_work_dir(spark, "audit")).rstrip("/")
+    features = cut_lineage(visit_features(spark, base))
+    raw = raw_visit_log(spark, base)
+    reports = {
+        "null_profile": quality.null_profile(features),
+        "null_cooccurrence": quality.null_cooccurrence(features, [("health_zone", "is_urban"), ("age", "is_male")]),
+        "missing_by_month": quality.missing_by_month(features),
+        "missing_rows_profile": quality.missing_rows_profile(features),
+        "duplicate_rows": quality.duplicate_rows(features),
+        "distinct_counts": quality.distinct_counts(features),
+        "distinct_values_by": quality.distinct_values_by(features),
+        "entity_coverage": quality.entity_coverage(features),
+        "describe_numeric": quality.describe_numeric(features),
+        "out_of_range": quality.out_of_range(features),
+        "out_of_domain": quality.out_of_domain(raw),
+        "invalid_dates": quality.invalid_dates(raw),
+        "malformed_times": quality.malformed_values(raw),
+        "value_counts": quality.value_counts(features),
+        "top_date_prefixes": quality.top_values(raw),
+        "unlocated_hospitals": quality.unlocated_entities(features),
+    }
+    rows = []
+    for name in AUDIT_REPORTS:
+        path = f"{out}/{name}"
+        write_table(reports[name], path)
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "report string, location string, rows bigint")
