@@ -18,13 +18,16 @@ _CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "enco
 def write_visits_csv(visits: DataFrame, path: str) -> None:
     """Write visits as UTF-8 CSV with a header; fields holding ';', quotes or line breaks are quoted.
 
-    Nulls are written as empty fields; the folder is replaced.
+    Nulls are written as empty fields and white space is kept as it is (Spark
+    trims it by default when writing); the folder is replaced.
     """
     (
         visits.select(*[f.name for f in CSV_SCHEMA.fields])
         .write.mode("overwrite")
         .options(**_CSV_OPTIONS)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
