@@ -75,9 +75,34 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Columns that spread the rows of the large fact tables evenly over tasks.
+_SPREAD_KEYS = {
+    "visit_log": ["visit_id"],
+    "rain_hourly": ["station_id", "obs_ts"],
+}
+
+
+def spread_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan that lands on fewer tasks than the session has cores.
+
+    A small input (one file with a single row group, say) is read by one task,
+    which then types and enriches every row alone. Hash-partitioning it by
+    ``keys`` over all cores costs one shuffle whose size is bounded: it only
+    happens while the scan has fewer splits than cores, that is while the
+    input is a few row groups at most. A large input keeps its scan
+    partitioning untouched. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (no inference)."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(base, name))
+    df = spark.read.schema(_SCHEMAS[name]).parquet(table_path(base, name))
+    keys = _SPREAD_KEYS.get(name)
+    return spread_scan(df, keys) if keys else df
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
