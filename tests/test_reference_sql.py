@@ -3,12 +3,14 @@
 import pytest
 
 from tests.compare import compare, duck_connection
-from wardcast.plans import reports, visits
+from wardcast.plans import forecasting, reports, visits, weather
 from wardcast.plans.reference_sql import available, reference_sql
 
 JOBS = {
-    **{name: getattr(visits, name) for name in dir(visits) if not name.startswith("_")},
-    **{name: getattr(reports, name) for name in dir(reports) if not name.startswith("_")},
+    name: getattr(module, name)
+    for module in (visits, reports, weather, forecasting)
+    for name in dir(module)
+    if not name.startswith("_") and callable(getattr(module, name))
 }
 
 
