@@ -15,11 +15,20 @@ HH_MM = r"^[0-9]{2}:[0-9]{2}$"
 
 
 def parse_visit_date(c: Column) -> Column:
-    """Date text as ``yyyy-MM-dd`` or ``dd/MM/yyyy`` naming a real date, else null."""
-    parsed = F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd")).when(
-        c.rlike(DMY_DATE), F.try_to_date(c, "dd/MM/yyyy")
+    """Date text as ``yyyy-MM-dd`` or ``dd/MM/yyyy`` naming a real date, else null.
+
+    A ``dd/MM/yyyy`` text is rearranged to ``yyyy-MM-dd`` and both go through
+    Spark's built-in date cast, which rejects impossible days (``2022-02-30``)
+    and is much cheaper per row than a pattern-based parser. Year 0 is not a
+    date.
+    """
+    iso = F.when(c.rlike(ISO_DATE), c)
+    dmy = F.when(
+        c.rlike(DMY_DATE),
+        F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2)),
     )
-    return F.when(F.year(parsed) >= 1, parsed)
+    text = F.coalesce(iso, dmy)
+    return F.when(F.substring(text, 1, 4) != "0000", text.try_cast("date"))
 
 
 def repair_time(c: Column) -> Column:

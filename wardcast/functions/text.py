@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space (space, tab, line breaks, form feed).
-EDGE_SPACE = r"^[ \t\n\r\f]+|[ \t\n\r\f]+$"
 # A plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# The white-space characters that ``trim_edges`` removes.
+EDGE_CHARS = " \t\n\r\f"
 
 
 def trim_edges(c: Column) -> Column:
     """Remove leading and trailing white space; inner text and null are kept."""
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    return F.btrim(c, F.lit(EDGE_CHARS))
 
 
 def parse_decimal(c: Column) -> Column:
