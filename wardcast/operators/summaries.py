@@ -184,6 +184,12 @@ def shift_summary_fixed(clean: DataFrame, holidays: DataFrame) -> DataFrame:
     (date, shift) between a hospital's first and last visit date present (empty
     shifts count 0), and rolling means over the preceding shifts only, so a
     feature never describes the shift it is used to predict.
+
+    Gaps are filled without a calendar spine: each shift with visits gets a
+    slot number (3 per day), and each one emits itself and the empty slots up
+    to the next shift with visits of its hospital (the first and last shift
+    also fill out their own day). The visits are read once, and the rolling
+    means reuse the same partitioning by hospital.
     """
     rows = clean.filter(F.col("hospital").isNotNull() & F.col("visit_ts").isNotNull())
     counts = rows.groupBy(*SHIFT_KEY).agg(
@@ -191,26 +197,40 @@ def shift_summary_fixed(clean: DataFrame, holidays: DataFrame) -> DataFrame:
         F.avg("age").alias("mean_age"),
         F.avg("is_male").alias("male_share"),
     )
-    spine = (
-        rows.groupBy("hospital")
-        .agg(F.min("visit_date").alias("_lo"), F.max("visit_date").alias("_hi"))
-        .select(
-            "hospital",
-            F.explode(F.sequence("_lo", "_hi")).alias("visit_date"),
-        )
-        .select(
-            "hospital",
-            "visit_date",
-            F.explode(F.array(*[F.lit(s) for s in labels.SHIFTS_CHRONOLOGICAL])).alias("shift"),
-        )
+    n_shifts = len(labels.SHIFTS_CHRONOLOGICAL)
+    slot = F.unix_date(F.col("visit_date")) * n_shifts + shift_order(F.col("shift"))
+    series = Window.partitionBy("hospital").orderBy("_slot")
+    day_start = F.col("_slot") - F.pmod(F.col("_slot"), F.lit(n_shifts))
+    bounded = counts.withColumn("_slot", slot.cast("long")).withColumns(
+        {
+            "_from": F.when(F.lag("_slot").over(series).isNull(), day_start).otherwise(F.col("_slot")),
+            "_to": F.coalesce(F.lead("_slot").over(series) - 1, day_start + (n_shifts - 1)),
+        }
+    )
+    own = F.col("_s") == F.col("_slot")
+    slots = bounded.select(
+        "hospital",
+        F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias("_s"),
+        "_slot",
+        "patients",
+        "mean_age",
+        "male_share",
+    ).select(
+        "hospital",
+        F.date_from_unix_date(F.floor(F.col("_s") / n_shifts).cast("int")).alias("visit_date"),
+        F.element_at(
+            F.array(*[F.lit(s) for s in labels.SHIFTS_CHRONOLOGICAL]), (F.pmod(F.col("_s"), F.lit(n_shifts)) + 1).cast("int")
+        ).alias("shift"),
+        F.col("_s").alias("_slot"),
+        F.when(own, F.col("patients")).otherwise(F.lit(0)).cast("long").alias("patients"),
+        F.when(own, F.col("mean_age")).alias("mean_age"),
+        F.when(own, F.col("male_share")).alias("male_share"),
     )
     hol = holidays.select(F.col("holiday").alias("_hol"))
     filled = (
-        spine.join(counts, SHIFT_KEY, "left")
-        .join(hol, F.col("visit_date") == F.col("_hol"), "left")
+        slots.join(hol, F.col("visit_date") == F.col("_hol"), "left")
         .withColumns(
             {
-                "patients": F.coalesce(F.col("patients"), F.lit(0)).cast("long"),
                 "is_holiday": F.when(is_sunday(F.col("visit_date")) | F.col("_hol").isNotNull(), 1)
                 .otherwise(0)
                 .cast("int"),
@@ -220,7 +240,7 @@ def shift_summary_fixed(clean: DataFrame, holidays: DataFrame) -> DataFrame:
         )
         .drop("_hol")
     )
-    order = _series_order(True)
+    order = [F.col("_slot")]
     out = rolling_mean(filled, "patients", ["hospital"], order, 3, "prev_roll_3", exclude_current=True)
     out = rolling_mean(out, "patients", ["hospital"], order, 9, "prev_roll_9", exclude_current=True)
     return out.select(*FIXED_SUMMARY_COLUMNS)
