@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.geo import EARTH_RADIUS_KM, haversine_km
-from wardcast.runtime import cut_lineage
+from wardcast.runtime import cut_lineage, sized_broadcast
 
 # Grid cell size in degrees and the ring widths tried in turn; the last ring
 # covers every longitude, so every site with any candidate is resolved.
@@ -177,8 +177,10 @@ def visits_with_rain(
         F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "station_id"
     )
     anchor_col = F.col("visit_date").cast("timestamp_ntz") if anchor == "date" else F.col("visit_ts")
+    # One row per distinct site: broadcast it (size checked) rather than
+    # shuffling visits by site, which would put a busy hospital in one task.
     located = visits.select("visit_id", "lat", "lon", anchor_col.alias("anchor_ts")).join(
-        site_station, (F.col("lat") == F.col("_lat")) & (F.col("lon") == F.col("_lon")), "left"
+        sized_broadcast(site_station), (F.col("lat") == F.col("_lat")) & (F.col("lon") == F.col("_lon")), "left"
     )
     rain_by_anchor = trailing_rain(
         located.filter(F.col("station_id").isNotNull() & F.col("anchor_ts").isNotNull()),
