@@ -10,7 +10,7 @@ JOBS = {
     name: getattr(module, name)
     for module in (visits, reports, weather, forecasting)
     for name in dir(module)
-    if not name.startswith("_") and callable(getattr(module, name))
+    if not name.startswith("_") and getattr(getattr(module, name), "__module__", None) == module.__name__
 }
 
 
