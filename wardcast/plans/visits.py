@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.operators import clean, enrich, summaries
+from wardcast.operators import clean, enrich, summaries, windows
 from wardcast.sources.tables import Inputs, RAW_TEXT_COLUMNS
 
 ENRICHED_REPORT_COLUMNS = [
@@ -62,14 +62,23 @@ def enrich_visits(spark: SparkSession, base: str) -> DataFrame:
     return enriched_visits(spark, base).select(*ENRICHED_REPORT_COLUMNS)
 
 
+def counted_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Clean visits with the shift counters and shift means the summaries read.
+
+    The rural share is left out: no summary column uses it, and computing it
+    costs a second pass over the visits.
+    """
+    return windows.shift_counters(clean_visits(spark, base))
+
+
 def build_shift_summary(spark: SparkSession, base: str) -> DataFrame:
     """The forecasting table: one row per hospital, date and shift."""
-    return summaries.shift_summary(enriched_visits(spark, base))
+    return summaries.shift_summary(counted_visits(spark, base))
 
 
 def build_triage_summary(spark: SparkSession, base: str) -> DataFrame:
     """The shift summary split by triage level."""
-    return summaries.triage_summary(enriched_visits(spark, base))
+    return summaries.triage_summary(counted_visits(spark, base))
 
 
 def shift_summary_fixed(spark: SparkSession, base: str) -> DataFrame:
