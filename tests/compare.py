@@ -5,16 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import duckdb
+from pathlib import Path
 
-TABLES = ["visit_log", "holiday_dates", "hospital_sites", "site_fallbacks", "weather_stations", "rain_hourly"]
+import duckdb
 
 
 def duck_connection(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    for path in sorted(Path(base).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
