@@ -58,6 +58,10 @@ LOWER_ASCII = _byte_table({c: c + 32 for c in range(ord("A"), ord("Z") + 1)})
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
+# Letters of ASCII, and every byte of longer characters.
+LETTERS = np.array([c >= 0x80 or chr(c).isalpha() for c in range(256)])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     x = x ^ (x >> np.uint64(33))
@@ -97,9 +101,13 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def words_of(chunk: Chunk) -> Words:
-    """Maximal runs of bytes other than space, tab and line breaks (0x09 to 0x0D), within each row."""
-    inside = ~WHITE_SPACE[chunk.data]
+def words_of(chunk: Chunk, word_bytes: np.ndarray = ~WHITE_SPACE) -> Words:
+    """Maximal runs of ``word_bytes`` within each row.
+
+    By default these are all bytes other than space, tab and line breaks
+    (0x09 to 0x0D).
+    """
+    inside = word_bytes[chunk.data]
     breaks = np.zeros(len(inside) + 1, dtype=bool)
     breaks[chunk.starts] = True
     begins = inside.copy()
