@@ -1,9 +1,10 @@
 """Toxicity scores learned with weak supervision.
 
-1. A lexicon is mined from the labelled training documents: whole words and
-   word beginnings that are frequent in toxic documents and rare in clean ones.
-2. Its entries, together with a few writing patterns, act as voters on a
-   bounded sample of training documents. A generative label model estimates how
+1. A lexicon is mined from up to ``LABELLED_ROWS`` labelled training documents:
+   whole words and word beginnings that are frequent in toxic documents and
+   rare in clean ones.
+2. Its entries, together with a few writing patterns, act as voters on up to
+   ``SAMPLE_ROWS`` of these documents. A generative label model estimates how
    often each voter fires in toxic and in clean documents and how strongly
    voters repeat each other, without trusting any one of them.
 3. A linear classifier learns the model's posterior labels from all lexicon
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.documents import read_corpus_table
 from wardcast.llm.packed import LETTERS, LOWER_ASCII, Chunk, RollingHash, text_chunks, words_of
+from wardcast.runtime import cut_lineage
 
 LEXICON_SIZE = 1024
+LABELLED_ROWS = 40_000
 SAMPLE_ROWS = 20_000
 MIN_TOXIC_SHARE = 0.004
 MIN_LIFT = 8.0
@@ -133,7 +136,7 @@ def mine_lexicon(toxic: DataFrame, clean: DataFrame, size: int = LEXICON_SIZE) -
     """Sorted hashes of up to ``size`` signs that mark toxic documents.
 
     A candidate occurs in at least ``MIN_TOXIC_SHARE`` of the toxic documents,
-    which bounds how many there can be. All labelled documents are counted.
+    which bounds how many there can be.
     """
     n_toxic, n_clean = toxic.count(), clean.count()
     least = max(2.0, MIN_TOXIC_SHARE * n_toxic)
@@ -155,8 +158,10 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
     ``votes`` is a 0/1 matrix of rows and voters; ``labels`` holds 1, 0, or -1
     for unknown. Given the class, a voter fires with its own two rates. A voter
     that repeats others within a class counts for less, in proportion to how
-    much of it the others already say. A voter that stays silent abstains; only
-    rows on which all are silent have that as evidence.
+    much of it the others already say. Silence is evidence only from voters that
+    fire on most toxic rows, and where all voters are silent; otherwise a silent
+    voter abstains, since insults of one language say nothing about another.
+    The share of toxic rows is taken from the known labels.
     """
     silent = votes.sum(axis=1) == 0
     known = labels >= 0
@@ -164,7 +169,6 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
     prior = (np.sum(labels == 1) + 1) / (known.sum() + 2)
     belief = np.where(known, truth, prior)
     for _ in range(rounds):
-        prior = np.clip(belief.mean(), 1e-4, 1 - 1e-4)
         fires = [(w @ votes + 0.05) / (w.sum() + 1) for w in (1 - belief, belief)]
         left = votes - belief[:, None] * fires[1] - (1 - belief)[:, None] * fires[0]
         together = left.T @ left
@@ -176,6 +180,7 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
         yes, no = (np.clip(f, 1e-4, 1 - 1e-4) for f in (fires[1], fires[0]))
         quiet = [(w[silent].sum() + 0.5) / (w.sum() + 1) for w in (1 - belief, belief)]
         odds = np.log(prior / (1 - prior)) + votes @ (weight * np.log(yes / no)) + silent * np.log(quiet[1] / quiet[0])
+        odds += (1 - votes) @ (weight * np.log((1 - yes) / (1 - no)) * (yes > 0.5))
         odds += np.where(known, np.log(truth / (1 - truth)), 0)
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
@@ -209,15 +214,16 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); both hold training rows only.
 
-    The lexicon counts every labelled document. The label model and the
-    classifier use the ``sample_rows`` documents with the smallest id hashes.
-    A document with several labels is toxic if any of them says so.
+    The lexicon comes from the ``labelled_rows`` labelled ids with the smallest
+    hashes, the label model and the classifier from the first ``sample_rows`` of
+    them. A document with several labels is toxic if any of them says so.
     """
-    truth = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(truth, "doc_id")
+    truth = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = truth.withColumn("at", F.xxhash64("doc_id")).orderBy("at").limit(labelled_rows)
+    labelled = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     lexicon = mine_lexicon(labelled.where("toxic = 1"), labelled.where("toxic = 0"))
 
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,8 +232,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
             found = [s.tolist() for chunk in text_chunks(batch.column(0)) for s in lexicon_signs(chunk, lookup)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1)], ["signs", "toxic"])
 
-    chosen = labelled.select("text", "toxic", F.xxhash64("doc_id").alias("at")).orderBy("at").limit(sample_rows)
-    sample = chosen.select("text", F.col("toxic").cast("int")).mapInArrow(signs, "signs array<int>, toxic int").toPandas()
+    first = labelled.select("doc_id", "at").orderBy("at").limit(sample_rows).agg(F.max("at")).first()[0]
+    sample = labelled.where(F.col("at") <= F.lit(first)).select("text", "toxic").mapInArrow(signs, "signs array<int>, toxic int").toPandas()
     width = len(lexicon) + len(PATTERNS)
     x = np.zeros((len(sample), width), dtype=np.float32)
     for row, found in enumerate(sample["signs"]):
