@@ -77,7 +77,9 @@ def test_one_document_of_each_group_stays(spark, rows):
     assert drop_near_copies(docs.limit(0)).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("task_links", [5, 500_000])
+def test_components_of_chains_and_stars(spark, monkeypatch, task_links):
+    monkeypatch.setattr("wardcast.llm.components.TASK_LINKS", task_links)
     links = [(i, i + 1) for i in range(40, 60)] + [(99, i) for i in range(1, 30)] + [(7, 7), (None, 3)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 40 for i in range(40, 61)} | {i: 1 for i in [*range(1, 30), 99]}

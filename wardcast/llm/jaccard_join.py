@@ -30,9 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.components import components
-from wardcast.llm.documents import read_corpus_table
+from wardcast.llm.documents import read_corpus_table, stored
 from wardcast.llm.packed import shingle_sets
-from wardcast.runtime import cut_lineage
 
 SKETCH_SIZE = 64
 MISS_CHANCE = 1e-7
@@ -146,7 +145,7 @@ def _families(sketches: DataFrame, percent: int) -> DataFrame:
         .select("id", F.explode(F.slice("found", 1, F.greatest(F.lit(0), F.size("found") - need.cast("int") + 1))).alias("at"))
         .select("id", "at.shingle")
     )
-    meeting = cut_lineage(meeting)
+    meeting = stored(meeting, "meetings")
     heads = meeting.groupBy("shingle").agg(F.min("id").alias("head"))
     return components(meeting.join(heads, "shingle").select("id", "head"))
 
@@ -206,8 +205,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     the smallest id that links reach, a document's own id included.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketches = cut_lineage(_sketches(texts, width))
-    families = cut_lineage(_families(sketches, percent))
+    sketches = stored(_sketches(texts, width), "sketches")
+    families = _families(sketches, percent)
     groups = components(_family_links(texts, sketches, families, width, percent))
     heads = sketches.where("print is not null").groupBy("print").agg(F.min("id").alias("head"))
     found = heads.join(groups.withColumnRenamed("id", "head"), "head", "left")

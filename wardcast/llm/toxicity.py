@@ -26,9 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm.documents import read_corpus_table
+from wardcast.llm.documents import read_corpus_table, stored
 from wardcast.llm.packed import LETTERS, LOWER_ASCII, Chunk, RollingHash, text_chunks, words_of
-from wardcast.runtime import cut_lineage
 
 LEXICON_SIZE = 1024
 LABELLED_ROWS = 40_000
@@ -223,7 +222,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
     """
     truth = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = truth.withColumn("at", F.xxhash64("doc_id")).orderBy("at").limit(labelled_rows)
-    labelled = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     lexicon = mine_lexicon(labelled.where("toxic = 1"), labelled.where("toxic = 0"))
 
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
