@@ -1,5 +1,7 @@
 """The stages in a row, on a small made-up corpus."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -8,8 +10,8 @@ import corpus_pipeline
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("corpus"))
-    words = [f"word{k}" for k in range(900)]
-    texts = {i: " ".join(words[(i * 37 + k * (i % 11 + 1)) % 900] for k in range(90)) for i in range(300)}
+    rng = random.Random(2)
+    texts = {i: " ".join(f"word{rng.randrange(900)}" for _ in range(90)) for i in range(300)}
     for i in range(0, 300, 10):
         texts[i] += " grubface"  # made-up insult
     texts[301], texts[302] = texts[1].upper(), texts[2] + " more"
