@@ -167,10 +167,14 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
     truth = np.where(labels == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
     prior = (np.sum(labels == 1) + 1) / (known.sum() + 2)
     belief = np.where(known, truth, prior)
+    both_fire = votes.T @ votes
     for _ in range(rounds):
+        belief = belief.astype(votes.dtype)
         fires = [(w @ votes + 0.05) / (w.sum() + 1) for w in (1 - belief, belief)]
-        left = votes - belief[:, None] * fires[1] - (1 - belief)[:, None] * fires[0]
-        together = left.T @ left
+        # Products of what the class rates leave unexplained, from sums over the rows.
+        rates, shares = np.stack(fires), np.stack([1 - belief, belief])
+        cross = (shares @ votes).T @ rates
+        together = both_fire - cross - cross.T + rates.T @ (shares @ shares.T) @ rates
         spread = np.sqrt(np.maximum(np.diag(together), 1e-9))
         repeats = np.clip(together / np.outer(spread, spread), 0, 1)
         repeats[repeats < 0.2] = 0
@@ -178,8 +182,10 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
         weight = 1 / repeats.sum(axis=1)
         yes, no = (np.clip(f, 1e-4, 1 - 1e-4) for f in (fires[1], fires[0]))
         quiet = [(w[silent].sum() + 0.5) / (w.sum() + 1) for w in (1 - belief, belief)]
-        odds = np.log(prior / (1 - prior)) + votes @ (weight * np.log(yes / no)) + silent * np.log(quiet[1] / quiet[0])
-        odds += (1 - votes) @ (weight * np.log((1 - yes) / (1 - no)) * (yes > 0.5))
+        odds = np.log(prior / (1 - prior)) + votes @ (weight * np.log(yes / no)).astype(votes.dtype) + silent * np.log(quiet[1] / quiet[0])
+        expected = weight * np.log((1 - yes) / (1 - no)) * (yes > 0.5)
+        expected = expected.astype(votes.dtype)
+        odds += expected.sum() - votes @ expected
         odds += np.where(known, np.log(truth / (1 - truth)), 0)
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
