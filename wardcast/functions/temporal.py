@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wardcast import labels
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-HH_MM = r"^[0-9]{2}:[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+HH_MM = r"^[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_visit_date(c: Column) -> Column:

@@ -264,7 +264,7 @@ def select_series(summary: DataFrame, name: str | None = None, pattern: str | No
         raise ValueError("give exactly one of name or pattern")
     if name is not None:
         return summary.filter(F.col("hospital") == F.lit(name))
-    return summary.filter(F.col("hospital").rlike("(?i)" + pattern))
+    return summary.filter(F.col("hospital").rlike("(?iu)" + pattern))
 
 
 def age_trend(summary: DataFrame, hospital: str | None, size: int = 7) -> DataFrame:

@@ -69,7 +69,7 @@ def nearest_station(sites: DataFrame, stations: DataFrame) -> DataFrame:
     si, sj = _cells(F.col("lat"), F.col("lon"))
     pending = sites.select("lat", "lon", si.alias("_si"), sj.alias("_sj"))
     n_lon = int(round(360 / CELL_DEG))
-    found = None
+    found = sites.sparkSession.createDataFrame([], "lat double, lon double, station_id long, distance_km double")
     for k, ring in enumerate(RINGS):
         if pending.isEmpty():
             break
@@ -90,7 +90,7 @@ def nearest_station(sites: DataFrame, stations: DataFrame) -> DataFrame:
         last = k == len(RINGS) - 1
         sure = best if last else best.filter(F.col("distance_km") <= _guarantee_km(F.col("lat"), ring))
         sure = cut_lineage(sure)
-        found = sure if found is None else found.unionByName(sure)
+        found = found.unionByName(sure)
         pending = cut_lineage(pending.join(sure.select("lat", "lon"), ["lat", "lon"], "left_anti"))
     return sites.join(found, ["lat", "lon"], "left")
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.temporal import shift_label, shift_timestamp
 from wardcast.operators import features, forecast, metrics, splits
-from wardcast.operators.summaries import select_series
 from wardcast.plans.visits import build_shift_summary
 from wardcast.runtime import cut_lineage
 
@@ -106,23 +104,6 @@ def backtest_arima(spark: SparkSession, base: str) -> DataFrame:
     return forecast.arima_backtest(modelling_split(spark, base))
 
 
-def forecast_one_hospital(spark: SparkSession, base: str, pattern: str = "universitario") -> DataFrame:
-    """Boosting grid search on the pooled series of the hospitals matching ``pattern``.
-
-    The matching hospitals' rows form one series (keyed by the pattern), with
-    no minimum length.
-    """
-    summary = select_series(build_shift_summary(spark, base), pattern=pattern)
-    pooled = summary.withColumn("_series", F.lit(pattern))
-    split = splits.holdout_split(pooled, min_rows=0, by="_series")
-    series = cut_lineage(split.withColumnRenamed("hospital", "_hospital").withColumnRenamed("_series", "hospital"))
-    preds, _, _ = forecast.tuned_forecast(series, "gbt")
-    names = series.select(F.col("hospital").alias("_p"), *[F.col(c) for c in ["visit_date", "shift", "_hospital"]])
-    return preds.join(
-        names, (preds.hospital == names._p) & (preds.visit_date == names.visit_date) & (preds["shift"] == names["shift"])
-    ).select(F.col("_hospital").alias("hospital"), preds.visit_date, preds["shift"], "actual", "predicted")
-
-
 def grid_search_scores(spark: SparkSession, base: str) -> DataFrame:
     """Fold MAE of every regression-tree candidate per eligible hospital, and the chosen one."""
     split = modelling_split(spark, base)
