@@ -4,7 +4,7 @@ import numpy as np
 
 from wardcast.models.arima import fit_arima
 from wardcast.models.estimators import forest_predictions, gbt_predictions, hist_gbt_predictions, tree_predictions
-from wardcast.models.trees import Bins, grow_best_first
+from wardcast.models.trees import TrainingRows, grow
 
 
 def _brute_tree(X, y, depth, min_leaf):
@@ -84,14 +84,42 @@ def test_shallow_candidates_share_the_deep_forest():
     np.testing.assert_allclose(both[0], alone[0])
 
 
-def test_best_first_tree_respects_leaf_cap():
+def _brute_best_first(X, y, max_leaves, min_leaf, l2):
+    """Values of a tree grown by always splitting the leaf with the largest gain, found by trying every cut."""
+    def best(idx):
+        found = (0.0, None, None)
+        for f in range(X.shape[1]):
+            for t in np.unique(X[idx, f])[:-1]:
+                sides = idx[X[idx, f] <= t], idx[X[idx, f] > t]
+                if min(s.size for s in sides) >= min_leaf:
+                    gain = sum(y[s].sum() ** 2 / (s.size + l2) for s in sides) - y[idx].sum() ** 2 / (idx.size + l2)
+                    if gain > found[0] + 1e-9:
+                        found = (gain, *sides)
+        return found
+
+    leaves = [(np.arange(len(y)), best(np.arange(len(y))))]
+    while len(leaves) < max_leaves:
+        at = max(range(len(leaves)), key=lambda k: leaves[k][1][0])
+        gain, left, right = leaves[at][1]
+        if not gain:
+            break
+        leaves[at : at + 1] = [(left, best(left)), (right, best(right))]
+    out = np.zeros(len(y))
+    for idx, _ in leaves:
+        out[idx] = y[idx].sum() / (idx.size + l2)
+    return out
+
+
+def test_leaf_cap_keeps_the_largest_gains():
     rng = np.random.default_rng(4)
-    X = rng.normal(size=(1000, 3))
-    y = np.sin(X[:, 0] * 3) + X[:, 1]
-    bins = Bins(X, 255)
-    tree = grow_best_first(bins.transform(X), bins, y - y.mean(), max_leaves=31, max_depth=None, min_leaf=5, l2=0.0)
-    leaves = np.sum(tree.feature < 0)
-    assert leaves == 31
+    X = np.column_stack([rng.normal(size=(150, 2)), rng.integers(0, 3, 150)])
+    y = np.sin(X[:, 0] * 3) + X[:, 1] * X[:, 2] + rng.normal(0, 0.1, 150)
+    rows = TrainingRows(X)
+    for leaves, l2 in [(4, 0.0), (9, 1.0), (100, 0.1)]:
+        tree = grow(rows, np.stack([y, -2 * y]), np.inf, 2, 5, l2, max_leaves=leaves)
+        np.testing.assert_allclose(tree.fitted[0], _brute_best_first(X, y, leaves, 5, l2), atol=1e-9)
+        np.testing.assert_allclose(tree.fitted[1], -2 * tree.fitted[0], atol=1e-9)
+        np.testing.assert_allclose(tree.predict(rows.codes), tree.fitted)
 
 
 def _simulate_arima(phi, theta, n, rng):

@@ -15,15 +15,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from wardcast.models.trees import Bins, grow_best_first, grow_levelwise
+from wardcast.models.trees import TrainingRows, grow
 
-# Bins per feature: trees and histogram boosting use up to 255 quantile bins;
-# the forest and boosting grids use coarser bins to keep their many fits cheap.
-TREE_MAX_BINS = 255
-GBT_MAX_BINS = 64
-FOREST_MAX_BINS = 32
+# Bins per feature of histogram boosting; the other models split between any two values.
+HISTOGRAM_BINS = 255
 FOREST_CHUNK = 25
-UNLIMITED_DEPTH = 64
 
 
 def _effective_split(min_split: int, min_leaf: int) -> int:
@@ -32,111 +28,89 @@ def _effective_split(min_split: int, min_leaf: int) -> int:
 
 def tree_predictions(Xtr, ytr, Xte, candidates: Sequence[dict], seed: int = 42) -> list[np.ndarray]:
     """Regression trees: one fit per distinct (split, leaf), read at each candidate depth."""
-    bins = Bins(Xtr, TREE_MAX_BINS)
-    ctr, cte = bins.transform(Xtr), bins.transform(Xte)
+    rows = TrainingRows(Xtr)
+    scored = rows.bins.transform(Xte)
     groups = defaultdict(list)
     for i, c in enumerate(candidates):
         groups[(_effective_split(c["min_split"], c["min_leaf"]), int(c["min_leaf"]))].append(i)
     out: list = [None] * len(candidates)
     for (split, leaf), idx in groups.items():
         depth = max(int(candidates[i]["max_depth"]) for i in idx)
-        model = grow_levelwise(ctr, bins, ytr[None, :], depth, split, leaf)
+        model = grow(rows, ytr[None, :], depth, split, leaf)
         for i in idx:
-            out[i] = model.predict(cte, depth=int(candidates[i]["max_depth"]))[0]
+            out[i] = model.predict(scored, depth=int(candidates[i]["max_depth"]))[0]
     return out
 
 
 def forest_predictions(Xtr, ytr, Xte, candidates: Sequence[dict], seed: int = 42) -> list[np.ndarray]:
     """Forests without bootstrap, square-root feature sampling per node."""
-    bins = Bins(Xtr, FOREST_MAX_BINS)
-    ctr, cte = bins.transform(Xtr), bins.transform(Xte)
-    n_feat = Xtr.shape[1]
-    k = max(1, int(np.sqrt(n_feat)))
+    rows = TrainingRows(Xtr)
+    scored = rows.bins.transform(Xte)
+    k = max(1, int(np.sqrt(Xtr.shape[1])))
     groups = defaultdict(list)
     for i, c in enumerate(candidates):
         groups[(_effective_split(c["min_split"], c["min_leaf"]), int(c["min_leaf"]))].append(i)
     out: list = [None] * len(candidates)
     for (split, leaf), idx in groups.items():
-        depth = max(int(candidates[i]["max_depth"]) for i in idx)
         n_trees = max(int(candidates[i]["n_trees"]) for i in idx)
         depths = sorted({int(candidates[i]["max_depth"]) for i in idx})
-        sums = {d: np.zeros((n_trees, cte.shape[0])) for d in depths}
+        values = {d: np.zeros((n_trees, len(Xte))) for d in depths}
         for start in range(0, n_trees, FOREST_CHUNK):
             size = min(FOREST_CHUNK, n_trees - start)
             rng = np.random.default_rng([seed, start])
-            model = grow_levelwise(ctr, bins, np.tile(ytr, (size, 1)), depth, split, leaf, max_features=k, rng=rng)
+            model = grow(rows, np.tile(ytr, (size, 1)), depths[-1], split, leaf, max_features=k, rng=rng)
             for d in depths:
-                sums[d][start : start + size] = model.predict(cte, depth=d)
+                values[d][start : start + size] = model.predict(scored, depth=d)
         for i in idx:
             c = candidates[i]
-            out[i] = sums[int(c["max_depth"])][: int(c["n_trees"])].mean(axis=0)
+            out[i] = values[int(c["max_depth"])][: int(c["n_trees"])].mean(axis=0)
     return out
 
 
-def gbt_predictions(Xtr, ytr, Xte, candidates: Sequence[dict], seed: int = 42) -> list[np.ndarray]:
-    """Gradient boosting on squared error from the training mean, shrunk by the learning rate.
+def _boosted(rows: TrainingRows, ytr, Xte, runs: Sequence[tuple], stops: Sequence[int], max_leaves: int | None = None):
+    """Boosting on squared error from the training mean, shrunk by the learning rate.
 
-    All boosting runs are advanced together: at each stage one vectorised call
-    grows the next tree of every run, each on its own residuals.
+    ``runs`` holds (learning rate, depth, split, leaf, l2) per candidate and
+    ``stops`` its number of trees. All distinct runs advance together: each
+    stage grows the next tree of every run, on that run's own residuals.
     """
-    bins = Bins(Xtr, GBT_MAX_BINS)
-    ctr, cte = bins.transform(Xtr), bins.transform(Xte)
-    runs: dict = {}
-    for i, c in enumerate(candidates):
-        key = (
-            float(c["learning_rate"]),
-            int(c["max_depth"]),
-            _effective_split(c["min_split"], c["min_leaf"]),
-            int(c["min_leaf"]),
-        )
-        runs.setdefault(key, []).append(i)
-    keys = list(runs)
-    lr = np.array([k[0] for k in keys])[:, None]
-    depth = np.array([k[1] for k in keys])
-    split = np.array([k[2] for k in keys])
-    leaf = np.array([k[3] for k in keys])
-    stops = {int(c["n_trees"]) for c in candidates}
-    fit_tr = np.full((len(keys), ytr.size), ytr.mean())
-    fit_te = np.full((len(keys), cte.shape[0]), ytr.mean())
+    scored = rows.bins.transform(Xte)
+    place = {run: k for k, run in enumerate(dict.fromkeys(runs))}
+    rate, depth, split, leaf, l2 = np.array(list(place), dtype=np.float64).T
+    fit = np.full((len(place), ytr.size), ytr.mean())
+    predicted = np.full((len(place), len(Xte)), ytr.mean())
     at = {}
     for stage in range(1, max(stops) + 1):
-        trees = grow_levelwise(ctr, bins, ytr[None, :] - fit_tr, depth, split, leaf)
-        fit_tr += lr * trees.predict(ctr)
-        fit_te += lr * trees.predict(cte)
+        trees = grow(rows, ytr - fit, depth, split, leaf, l2, max_leaves)
+        fit += rate[:, None] * trees.fitted
+        predicted += rate[:, None] * trees.predict(scored)
         if stage in stops:
-            at[stage] = fit_te.copy()
-    out: list = [None] * len(candidates)
-    for r, key in enumerate(keys):
-        for i in runs[key]:
-            out[i] = at[int(candidates[i]["n_trees"])][r]
-    return out
+            at[stage] = predicted.copy()
+    return [at[stop][place[run]] for run, stop in zip(runs, stops, strict=True)]
+
+
+def gbt_predictions(Xtr, ytr, Xte, candidates: Sequence[dict], seed: int = 42) -> list[np.ndarray]:
+    """Gradient boosting with exact cut points."""
+    runs = [
+        (c["learning_rate"], c["max_depth"], _effective_split(c["min_split"], c["min_leaf"]), c["min_leaf"], 0.0)
+        for c in candidates
+    ]
+    return _boosted(TrainingRows(Xtr), ytr, Xte, runs, [int(c["n_trees"]) for c in candidates])
 
 
 def hist_gbt_predictions(Xtr, ytr, Xte, candidates: Sequence[dict], seed: int = 42) -> list[np.ndarray]:
-    """Histogram gradient boosting: 255 bins, best-first trees with a leaf cap and L2 penalty."""
-    bins = Bins(Xtr, 255)
-    ctr, cte = bins.transform(Xtr), bins.transform(Xte)
-    groups = defaultdict(list)
-    for i, c in enumerate(candidates):
-        d = c.get("max_depth")
-        key = (float(c["learning_rate"]), None if d is None else int(d), int(c["min_leaf"]), float(c["l2"]),
-               int(c.get("max_leaves", 31)))
-        groups[key].append(i)
+    """Histogram gradient boosting: 255 bins, a leaf cap and an L2 penalty; depth None has no limit."""
+    rows = TrainingRows(Xtr, HISTOGRAM_BINS)
     out: list = [None] * len(candidates)
-    for (lr, depth, leaf, l2, max_leaves), idx in groups.items():
-        stops = {int(candidates[i]["n_iter"]) for i in idx}
-        base = ytr.mean()
-        fit_tr = np.full(ytr.shape, base)
-        fit_te = np.full(cte.shape[0], base)
-        at = {}
-        for it in range(1, max(stops) + 1):
-            tree = grow_best_first(ctr, bins, ytr - fit_tr, max_leaves, depth, leaf, l2)
-            fit_tr += lr * tree.predict(ctr)[0]
-            fit_te += lr * tree.predict(cte)[0]
-            if it in stops:
-                at[it] = fit_te.copy()
-        for i in idx:
-            out[i] = at[int(candidates[i]["n_iter"])]
+    for leaves in {int(c.get("max_leaves", 31)) for c in candidates}:
+        idx = [i for i, c in enumerate(candidates) if int(c.get("max_leaves", 31)) == leaves]
+        runs = []
+        for c in (candidates[i] for i in idx):
+            depth = np.inf if c.get("max_depth") is None else c["max_depth"]
+            runs.append((c["learning_rate"], depth, 2 * c["min_leaf"], c["min_leaf"], c["l2"]))
+        found = _boosted(rows, ytr, Xte, runs, [int(candidates[i]["n_iter"]) for i in idx], leaves)
+        for i, predicted in zip(idx, found, strict=True):
+            out[i] = predicted
     return out
 
 

@@ -1,299 +1,223 @@
-"""Histogram regression trees for the per-series models.
+"""Regression trees for the per-series models.
 
-Features are quantile-binned once per training set; trees split on bin
-boundaries. ``grow_levelwise`` grows a batch of trees level by level with
-vectorised histograms (regression tree, random forest, gradient boosting);
-``grow_best_first`` grows one tree leaf by leaf under a leaf cap (histogram
-boosting). These run inside Spark tasks on one series at a time.
+Feature values are numbered once per training set; trees split between
+neighbouring numbers. ``grow`` advances a whole batch of trees level by level,
+so all boosting runs or forest trees of one series share each array operation.
+These run inside Spark tasks on one series at a time.
 """
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
 
+# Features with fewer cuts than this are counted together, by their joint value.
+FEW_CUTS = 16
+# Nodes are searched in blocks of about this many (node, cut) cells, which bounds memory.
+CELLS = 1 << 18
+
 
 class Bins:
-    """Quantile bin edges per feature, learned on training rows."""
+    """Cut points per feature, learned on training rows.
+
+    There is one between any two neighbouring values, or with ``max_bins`` at
+    most ``max_bins - 1`` quantiles.
+    """
 
-    def __init__(self, X: np.ndarray, max_bins: int):
+    def __init__(self, X: np.ndarray, max_bins: int | None = None):
         self.edges = []
-        for f in range(X.shape[1]):
-            col = X[:, f]
+        for col in X.T:
             distinct = np.unique(col)
-            if distinct.size <= max_bins:
-                edges = (distinct[:-1] + distinct[1:]) / 2.0
+            if max_bins is None or distinct.size <= max_bins:
+                self.edges.append((distinct[:-1] + distinct[1:]) / 2.0)
             else:
-                qs = np.quantile(col, np.linspace(0.0, 1.0, max_bins + 1)[1:-1])
-                edges = np.unique(qs)
-            self.edges.append(edges)
-        self.n_bins = np.array([e.size + 1 for e in self.edges], dtype=np.int64)
-        self.offsets = np.concatenate([[0], np.cumsum(self.n_bins)[:-1]]).astype(np.int64)
-        self.total = int(self.n_bins.sum())
-        self.segment = np.repeat(np.arange(len(self.edges)), self.n_bins)
+                self.edges.append(np.unique(np.quantile(col, np.linspace(0.0, 1.0, max_bins + 1)[1:-1])))
+        self.cuts = np.array([e.size for e in self.edges], dtype=np.int64)
+        self.begin = np.cumsum(self.cuts) - self.cuts
+        self.feature = np.repeat(np.arange(len(self.edges)), self.cuts)
+        self.place = np.arange(self.feature.size) - self.begin[self.feature]
 
     def transform(self, X: np.ndarray) -> np.ndarray:
-        codes = np.empty(X.shape, dtype=np.int64)
-        for f, edges in enumerate(self.edges):
-            codes[:, f] = np.searchsorted(edges, X[:, f], side="left")
-        return codes
+        """For each feature and row, how many cut points lie below the value."""
+        return np.array([np.searchsorted(e, x, side="left") for e, x in zip(self.edges, X.T)], dtype=np.int64)
+
+
+class TrainingRows:
+    """Binned training rows, laid out to count the left side of every cut of many nodes."""
+
+    def __init__(self, X: np.ndarray, max_bins: int | None = None):
+        self.bins = Bins(X, max_bins)
+        self.codes = self.bins.transform(X)
+        few = np.flatnonzero(self.bins.cuts < FEW_CUTS)
+        self.many = np.flatnonzero(self.bins.cuts >= FEW_CUTS)
+        self.few_cuts = np.flatnonzero(np.isin(self.bins.feature, few))
+        if self.few_cuts.size:
+            joint, pattern = np.unique(self.codes[few].T, axis=0, return_inverse=True)
+            self.pattern = pattern.reshape(-1)
+            column = np.searchsorted(few, self.bins.feature[self.few_cuts])
+            self.goes_left = (joint[:, column] <= self.bins.place[self.few_cuts]).astype(np.float64)
+
+    def left_sides(self, node: np.ndarray, row: np.ndarray, y: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row counts and target sums left of every cut (nodes x cuts); the three arrays have one entry per row and node."""
+        out = np.empty((2, n_nodes, self.bins.feature.size))
+        for f in self.many:
+            first, width = self.bins.begin[f], self.bins.cuts[f] + 1
+            key = node * width + self.codes[f][row]
+            for side, weights in zip(out, (None, y)):
+                table = np.bincount(key, weights, n_nodes * width).reshape(n_nodes, width)
+                np.cumsum(table[:, :-1], axis=1, dtype=np.float64, out=side[:, first : first + width - 1])
+        if self.few_cuts.size:
+            key = node * len(self.goes_left) + self.pattern[row]
+            for side, weights in zip(out, (None, y)):
+                table = np.bincount(key, weights, n_nodes * len(self.goes_left)).reshape(n_nodes, -1)
+                side[:, self.few_cuts] = table @ self.goes_left
+        return out[0], out[1]
 
 
 @dataclass
-class Forest:
-    """Flat arrays of a batch of trees; tree ``t`` has its root at node ``t``."""
+class Trees:
+    """Flat arrays of a batch of trees; tree ``t`` has its root at node ``t``.
+
+    The right child of a node follows its left child; ``left`` is -1 in leaves.
+    ``fitted`` holds each tree's values for the training rows.
+    """
 
     feature: np.ndarray
-    threshold: np.ndarray
+    cut: np.ndarray
     left: np.ndarray
-    right: np.ndarray
     value: np.ndarray
-    n_trees: int
-
-    def predict(self, codes: np.ndarray, depth: int | None = None, trees: int | None = None) -> np.ndarray:
-        """Per-tree predictions (trees x rows), optionally truncated at ``depth``."""
-        t = self.n_trees if trees is None else trees
-        n = codes.shape[0]
-        cur = np.repeat(np.arange(t), n)
-        rows = np.tile(np.arange(n), t)
-        steps = 0
-        while True:
-            f = self.feature[cur]
-            internal = f >= 0
-            if depth is not None and steps >= depth:
-                break
-            if not internal.any():
-                break
-            go_left = codes[rows, np.maximum(f, 0)] <= self.threshold[cur]
-            nxt = np.where(go_left, self.left[cur], self.right[cur])
-            cur = np.where(internal, nxt, cur)
+    fitted: np.ndarray
+
+    def predict(self, codes: np.ndarray, depth: int | None = None) -> np.ndarray:
+        """Per-tree predictions (trees x rows), optionally read at a smaller ``depth``."""
+        n_trees, n = len(self.fitted), codes.shape[1]
+        node, row = np.repeat(np.arange(n_trees), n), np.tile(np.arange(n), n_trees)
+        moving, steps = np.flatnonzero(self.left[node] >= 0), 0
+        while moving.size and (depth is None or steps < depth):
+            at = node[moving]
+            node[moving] = self.left[at] + (codes[self.feature[at], row[moving]] > self.cut[at])
+            moving = moving[self.left[node[moving]] >= 0]
             steps += 1
-        return self.value[cur].reshape(t, n)
+        return self.value[node].reshape(n_trees, n)
 
 
-def _gain(sl, nl, sr, nr, s, nn, l2):
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return sl * sl / (nl + l2) + sr * sr / (nr + l2) - s * s / (nn + l2)
+def _keep_sampled(gain: np.ndarray, bins: Bins, max_features: int, rng: np.random.Generator) -> None:
+    """Rule out all cuts but those of ``max_features`` random features per node.
+
+    A node none of whose sampled features can split it looks on until one can.
+    """
+    order = np.argsort(rng.random((len(gain), bins.cuts.size)), axis=1)
+    usable = np.flatnonzero(bins.cuts)
+    able = np.maximum.reduceat(gain, bins.begin[usable], axis=1) > -np.inf
+    first = np.where(able, order[:, usable], bins.cuts.size).min(axis=1)
+    sampled = order <= np.maximum(max_features - 1, first)[:, None]
+    gain[~sampled[:, bins.feature]] = -np.inf
 
 
-def grow_levelwise(
-    codes: np.ndarray,
-    bins: Bins,
+def grow(
+    rows: TrainingRows,
     targets: np.ndarray,
     max_depth,
     min_split,
     min_leaf,
+    l2=0.0,
+    max_leaves: int | None = None,
     max_features: int | None = None,
     rng: np.random.Generator | None = None,
-    l2: float = 0.0,
-) -> Forest:
-    """Grow ``targets.shape[0]`` trees on the same binned rows, one level at a time.
-
-    Each tree fits its own target row by squared error; a node splits when it
-    has at least ``min_split`` rows and a split leaves ``min_leaf`` rows on each
-    side. ``max_depth``, ``min_split`` and ``min_leaf`` may be scalars or one
-    value per tree. With ``max_features`` each node considers a random feature
-    subset. Node values are ``sum / (count + l2)``; internal nodes keep theirs,
-    so a tree can be read at any smaller depth.
+) -> Trees:
+    """Grow one tree per row of ``targets``, each by squared error on its own target.
+
+    A node splits when it has at least ``min_split`` rows and a cut leaves
+    ``min_leaf`` rows on each side. Depth, split, leaf and ``l2`` may be scalars
+    or one value per tree. Node values are ``sum / (count + l2)``; inner nodes
+    keep theirs, so a tree can be read at any smaller depth. With ``max_leaves``
+    a tree keeps the splits that repeatedly splitting the leaf with the largest
+    gain would make.
     """
-    n, n_feat = codes.shape
-    n_trees = targets.shape[0]
-    depth_t = np.broadcast_to(np.asarray(max_depth, dtype=np.int64), (n_trees,))
-    split_t = np.broadcast_to(np.asarray(min_split, dtype=np.float64), (n_trees,))
-    leaf_t = np.broadcast_to(np.asarray(min_leaf, dtype=np.float64), (n_trees,))
+    n_trees, n = targets.shape
+    bins, y = rows.bins, targets.reshape(-1)
+    depth_t, split_t, leaf_t, l2_t = (np.broadcast_to(np.asarray(v, np.float64), n_trees) for v in (max_depth, min_split, min_leaf, l2))
     need_t = np.maximum(split_t, 2 * leaf_t)
-    tb = bins.total
-    gcodes = codes + bins.offsets[None, :]
-    y_all = targets.reshape(-1)
-    row_of = np.tile(np.arange(n), n_trees)
-    node = np.repeat(np.arange(n_trees), n)
-
-    feature = [np.full(n_trees, -1, dtype=np.int64)]
-    threshold = [np.zeros(n_trees, dtype=np.int64)]
-    left = [np.full(n_trees, -1, dtype=np.int64)]
-    right = [np.full(n_trees, -1, dtype=np.int64)]
-    sums = targets.sum(axis=1)
-    value = [sums / (n + l2)]
-    counts0 = np.full(n_trees, n, dtype=np.float64)
-    open_ids = np.arange(n_trees)[(counts0 >= need_t) & (depth_t > 0)]
-    tree_of = np.arange(n_trees)
-    n_nodes = n_trees
-    seg_start = bins.offsets[bins.segment]
-    last_in_seg = bins.offsets + bins.n_bins - 1
-
-    for level in range(int(depth_t.max()) if n_trees else 0):
-        if open_ids.size == 0:
+    end = np.repeat(np.arange(n_trees), n)
+    live, at, row = np.arange(end.size), end.copy(), np.tile(np.arange(n), n_trees)
+    ids, tree, size, total = np.arange(n_trees), np.arange(n_trees), np.full(n_trees, float(n)), targets.sum(axis=1)
+    feature, cut, left = np.zeros(n_trees, np.int64), np.zeros(n_trees, np.int64), np.full(n_trees, -1)
+    gains, value, parent, levels = np.zeros(n_trees), total / (n + l2_t), np.full(n_trees, -1), []
+    block = max(1, CELLS // max(1, bins.feature.size))
+
+    level = 0
+    while bins.feature.size:
+        able = (size >= need_t[tree]) & (depth_t[tree] > level)
+        if not able.any():
             break
-        k = open_ids.size
-        local_of = np.full(n_nodes, -1, dtype=np.int64)
-        local_of[open_ids] = np.arange(k)
-        loc = local_of[node]
-        sel = np.nonzero(loc >= 0)[0]
-        if sel.size == 0:
+        place = np.where(able, np.cumsum(able) - 1, -1)[at]
+        live, at = live[place >= 0], place[place >= 0]
+        ids, tree, size, total = ids[able], tree[able], size[able], total[able]
+        best, gain = np.zeros(ids.size, np.int64), np.zeros(ids.size)
+        n_left, s_left = np.zeros(ids.size), np.zeros(ids.size)
+        for a in range(0, ids.size, block):
+            some = slice(a, min(a + block, ids.size))
+            k = some.stop - a
+            mine = slice(None) if k == ids.size else np.flatnonzero((at >= a) & (at < some.stop))
+            nl, sl = rows.left_sides(at[mine] - a, row[live[mine]], y[live[mine]], k)
+            leaf, penalty = leaf_t[tree[some], None], l2_t[tree[some], None]
+            nr, sr = size[some, None] - nl, total[some, None] - sl
+            with np.errstate(divide="ignore", invalid="ignore"):
+                g = sl * sl / (nl + penalty) + sr * sr / (nr + penalty)
+            g[(nl < leaf) | (nr < leaf)] = -np.inf
+            if max_features is not None:
+                _keep_sampled(g, bins, max_features, rng)
+            each, c = np.arange(k), g.argmax(axis=1)
+            best[some], gain[some], n_left[some], s_left[some] = c, g[each, c], nl[each, c], sl[each, c]
+        gain -= total * total / (size + l2_t[tree])
+        split = gain > 1e-12 * np.maximum(1.0, np.abs(total))
+        m = int(split.sum())
+        if not m:
             break
-        lsel = loc[sel]
-        keys = (lsel[:, None] * tb + gcodes[row_of[sel]]).reshape(-1)
-        cnt = np.bincount(keys, minlength=k * tb).reshape(k, tb).astype(np.float64)
-        sm = np.bincount(keys, weights=np.repeat(y_all[sel], n_feat), minlength=k * tb).reshape(k, tb)
-        ccnt = cnt.cumsum(axis=1)
-        csum = sm.cumsum(axis=1)
-        base_c = np.where(seg_start > 0, ccnt[:, np.maximum(seg_start - 1, 0)], 0.0)
-        base_s = np.where(seg_start > 0, csum[:, np.maximum(seg_start - 1, 0)], 0.0)
-        nl = ccnt - base_c
-        sl = csum - base_s
-        tot_n = ccnt[:, last_in_seg[0]][:, None]
-        tot_s = csum[:, last_in_seg[0]][:, None]
-        nr = tot_n - nl
-        sr = tot_s - sl
-        gain = _gain(sl, nl, sr, nr, tot_s, tot_n, l2)
-        leaf_k = leaf_t[tree_of[open_ids]][:, None]
-        valid = (nl >= leaf_k) & (nr >= leaf_k)
-        if max_features is not None and max_features < n_feat:
-            pick = np.argsort((rng or np.random.default_rng()).random((k, n_feat)), axis=1)[:, :max_features]
-            fmask = np.zeros((k, n_feat), dtype=bool)
-            np.put_along_axis(fmask, pick, True, axis=1)
-            valid &= fmask[:, bins.segment]
-        gain = np.where(valid, gain, -np.inf)
-        best = np.argmax(gain, axis=1)
-        best_gain = gain[np.arange(k), best]
-        split = np.isfinite(best_gain) & (best_gain > 1e-12 * np.maximum(1.0, np.abs(tot_s[:, 0])))
-        if not split.any():
-            break
-        s_ids = open_ids[split]
-        s_best = best[split]
-        s_feat = bins.segment[s_best]
-        s_thr = s_best - bins.offsets[s_feat]
-        m = s_ids.size
-        lid = n_nodes + np.arange(m)
-        rid = n_nodes + m + np.arange(m)
-        n_nodes += 2 * m
-        sidx = np.nonzero(split)[0]
-        nl_b = nl[sidx, s_best]
-        sl_b = sl[sidx, s_best]
-        nr_b = nr[sidx, s_best]
-        sr_b = sr[sidx, s_best]
-        all_feature = np.concatenate(feature)
-        all_thr = np.concatenate(threshold)
-        all_left = np.concatenate(left)
-        all_right = np.concatenate(right)
-        all_feature[s_ids] = s_feat
-        all_thr[s_ids] = s_thr
-        all_left[s_ids] = lid
-        all_right[s_ids] = rid
-        feature = [all_feature, np.full(2 * m, -1, dtype=np.int64)]
-        threshold = [all_thr, np.zeros(2 * m, dtype=np.int64)]
-        left = [all_left, np.full(2 * m, -1, dtype=np.int64)]
-        right = [all_right, np.full(2 * m, -1, dtype=np.int64)]
-        value.append(np.concatenate([sl_b / (nl_b + l2), sr_b / (nr_b + l2)]))
-        # Move the rows of split nodes to their children.
-        split_local = np.full(k, -1, dtype=np.int64)
-        split_local[sidx] = np.arange(m)
-        moving = split_local[lsel]
-        mv = moving >= 0
-        rows_mv = sel[mv]
-        j = moving[mv]
-        go_left = codes[row_of[rows_mv], s_feat[j]] <= s_thr[j]
-        node[rows_mv] = np.where(go_left, lid[j], rid[j])
-        child_ids = np.concatenate([lid, rid])
-        child_counts = np.concatenate([nl_b, nr_b])
-        child_tree = np.concatenate([tree_of[s_ids], tree_of[s_ids]])
-        tree_of = np.concatenate([tree_of, child_tree])
-        can = (child_counts >= need_t[child_tree]) & (depth_t[child_tree] > level + 1)
-        open_ids = child_ids[can]
-
-    return Forest(
-        feature=np.concatenate(feature),
-        threshold=np.concatenate(threshold),
-        left=np.concatenate(left),
-        right=np.concatenate(right),
-        value=np.concatenate(value),
-        n_trees=n_trees,
-    )
-
-
-def _node_best_split(gcodes_rows, grad_rows, bins: Bins, min_leaf: int, l2: float):
-    """Best split of one node from its rows: (gain, bin, n_left, s_left, n, s)."""
-    tb = bins.total
-    keys = gcodes_rows.reshape(-1)
-    n_feat = gcodes_rows.shape[1]
-    cnt = np.bincount(keys, minlength=tb).astype(np.float64)
-    sm = np.bincount(keys, weights=np.repeat(grad_rows, n_feat), minlength=tb)
-    ccnt = cnt.cumsum()
-    csum = sm.cumsum()
-    seg_start = bins.offsets[bins.segment]
-    base_c = np.where(seg_start > 0, ccnt[np.maximum(seg_start - 1, 0)], 0.0)
-    base_s = np.where(seg_start > 0, csum[np.maximum(seg_start - 1, 0)], 0.0)
-    nl = ccnt - base_c
-    sl = csum - base_s
-    nn = float(grad_rows.size)
-    s = float(grad_rows.sum())
-    nr = nn - nl
-    sr = s - sl
-    gain = _gain(sl, nl, sr, nr, s, nn, l2)
-    gain = np.where((nl >= min_leaf) & (nr >= min_leaf), gain, -np.inf)
-    b = int(np.argmax(gain))
-    return float(gain[b]), b, nl[b], sl[b], nn, s
-
-
-def grow_best_first(
-    codes: np.ndarray,
-    bins: Bins,
-    target: np.ndarray,
-    max_leaves: int,
-    max_depth: int | None,
-    min_leaf: int,
-    l2: float,
-) -> Forest:
-    """Grow one tree by always splitting the leaf with the largest gain.
-
-    Stops at ``max_leaves`` leaves, at ``max_depth`` (None for no limit), or
-    when no leaf has a positive-gain split with ``min_leaf`` rows per side.
-    Leaf values are ``sum / (count + l2)``.
-    """
-    gcodes = codes + bins.offsets[None, :]
-    feature, threshold, left, right, value, depth = [-1], [0], [-1], [-1], [0.0], [0]
-    rows_of = {0: np.arange(codes.shape[0])}
-    value[0] = target.sum() / (target.size + l2)
-    candidates = {}
-
-    def consider(nid):
-        r = rows_of[nid]
-        if r.size < 2 * min_leaf or (max_depth is not None and depth[nid] >= max_depth):
-            return
-        g, b, _, _, _, _ = _node_best_split(gcodes[r], target[r], bins, min_leaf, l2)
-        if np.isfinite(g) and g > 1e-12:
-            candidates[nid] = (g, b)
-
-    consider(0)
-    leaves = 1
-    while candidates and leaves < max_leaves:
-        nid = max(candidates, key=lambda x: candidates[x][0])
-        _, b = candidates.pop(nid)
-        f = int(bins.segment[b])
-        thr = b - int(bins.offsets[f])
-        r = rows_of.pop(nid)
-        go = codes[r, f] <= thr
-        for side_rows in (r[go], r[~go]):
-            cid = len(feature)
-            feature.append(-1)
-            threshold.append(0)
-            left.append(-1)
-            right.append(-1)
-            depth.append(depth[nid] + 1)
-            value.append(target[side_rows].sum() / (side_rows.size + l2))
-            rows_of[cid] = side_rows
-        feature[nid], threshold[nid] = f, thr
-        left[nid], right[nid] = len(feature) - 2, len(feature) - 1
-        leaves += 1
-        consider(left[nid])
-        consider(right[nid])
-
-    return Forest(
-        feature=np.array(feature, dtype=np.int64),
-        threshold=np.array(threshold, dtype=np.int64),
-        left=np.array(left, dtype=np.int64),
-        right=np.array(right, dtype=np.int64),
-        value=np.array(value, dtype=np.float64),
-        n_trees=1,
-    )
+        first = left.size + 2 * np.arange(m)
+        f, c = bins.feature[best[split]], bins.place[best[split]]
+        feature[ids[split]], cut[ids[split]], left[ids[split]], gains[ids[split]] = f, c, first, gain[split]
+        levels.append((left.size, left.size + 2 * m))
+        parent = np.concatenate([parent, np.repeat(ids[split], 2)])
+
+        place = np.where(split, np.cumsum(split) - 1, -1)[at]
+        live, place = live[place >= 0], place[place >= 0]
+        right = rows.codes[f[place], row[live]] > c[place]
+        at = 2 * place + right
+        end[live] = left.size + at
+        ids, tree = left.size + np.arange(2 * m), np.repeat(tree[split], 2)
+        size = np.column_stack([n_left[split], size[split] - n_left[split]]).reshape(-1)
+        total = np.column_stack([s_left[split], total[split] - s_left[split]]).reshape(-1)
+        feature, cut = (np.concatenate([v, np.zeros(2 * m, np.int64)]) for v in (feature, cut))
+        left, gains = np.concatenate([left, np.full(2 * m, -1)]), np.concatenate([gains, np.zeros(2 * m)])
+        value = np.concatenate([value, total / (size + l2_t[tree])])
+        level += 1
+
+    if max_leaves is not None:
+        left = _best_first(left, gains, n_trees, max_leaves)
+        stands_for = np.arange(left.size)
+        for a, b in levels:
+            above = parent[a:b]
+            stands_for[a:b] = np.where(left[above] >= 0, stands_for[a:b], stands_for[above])
+        end = stands_for[end]
+    return Trees(feature, cut, left, value, value[end].reshape(n_trees, n))
+
+
+def _best_first(left: np.ndarray, gains: np.ndarray, n_trees: int, max_leaves: int) -> np.ndarray:
+    """``left`` with only the splits made when the leaf with the largest gain is always split next."""
+    child, gain, kept = left.tolist(), gains.tolist(), []
+    for root in range(n_trees):
+        queue = [(-gain[root], root)] if child[root] >= 0 else []
+        leaves = 1
+        while queue and leaves < max_leaves:
+            node = heapq.heappop(queue)[1]
+            kept.append(node)
+            leaves += 1
+            for below in (child[node], child[node] + 1):
+                if child[below] >= 0:
+                    heapq.heappush(queue, (-gain[below], below))
+    out = np.full(left.size, -1)
+    out[kept] = left[kept]
+    return out

@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 from wardcast.models.arima import fit_arima
 from wardcast.models.estimators import PREDICTORS, gbt_predictions
 from wardcast.operators.features import NUMERIC_FEATURES
+from wardcast.operators.metrics import forecast_errors
 from wardcast.operators.splits import gapped_split, time_series_folds
-from wardcast.runtime import ship_library_code
+from wardcast.runtime import cut_lineage, ship_library_code
 
 ship_library_code()
 
@@ -42,6 +43,8 @@ PREDICTION_SCHEMA = T.StructType(
     ]
 )
 
+OUTCOME_SCHEMA = T.StructType([*PREDICTION_SCHEMA.fields, T.StructField("status", T.StringType())])
+
 SCORE_SCHEMA = T.StructType(
     [
         T.StructField("hospital", T.StringType()),
@@ -79,20 +82,33 @@ SCALED = {"tree": True, "forest": True, "gbt": True, "hist_gbt": False}
 
 
 def design(train: pd.DataFrame, test: pd.DataFrame, scale: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Numeric features (optionally z-scored on train) and one-hot season learned on train."""
-    Xtr = train[NUMERIC_FEATURES].astype("float64").to_numpy()
-    Xte = test[NUMERIC_FEATURES].astype("float64").to_numpy()
-    if scale:
-        mu = Xtr.mean(axis=0)
-        sd = Xtr.std(axis=0)
-        sd[sd == 0] = 1.0
-        Xtr = (Xtr - mu) / sd
-        Xte = (Xte - mu) / sd
+    """Numeric features z-scored on train, then one-hot season learned on train.
+
+    Without ``scale`` the season comes first and the numeric features stay as they are.
+    """
+    numbers = [side[NUMERIC_FEATURES].astype("float64").to_numpy() for side in (train, test)]
     levels = sorted(train["season"].dropna().unique())
-    if levels:
-        Xtr = np.column_stack([Xtr] + [(train["season"] == lv).to_numpy(float) for lv in levels])
-        Xte = np.column_stack([Xte] + [(test["season"] == lv).to_numpy(float) for lv in levels])
-    return Xtr, Xte
+    seasons = [np.column_stack([np.zeros((len(side), 0)), *[(side["season"] == lv).to_numpy(float) for lv in levels]]) for side in (train, test)]
+    if not scale:
+        return np.hstack([seasons[0], numbers[0]]), np.hstack([seasons[1], numbers[1]])
+    mu, sd = numbers[0].mean(axis=0), numbers[0].std(axis=0)
+    sd[sd == 0] = 1.0
+    return np.hstack([(numbers[0] - mu) / sd, seasons[0]]), np.hstack([(numbers[1] - mu) / sd, seasons[1]])
+
+
+def guarded(fit, schema: T.StructType):
+    """``fit`` for one series, with a single row naming the reason where it fails or its forecast is not finite."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        try:
+            found = fit(pdf)
+            if not np.all(np.isfinite(found["predicted"].to_numpy(float))):
+                raise ValueError("non-finite forecast")
+            return found.assign(status="ok")
+        except Exception as exc:
+            return pd.DataFrame([{"hospital": pdf["hospital"].iloc[0], "status": f"failed: {exc}"}], columns=schema.names)
+
+    return run
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -149,8 +165,11 @@ def choose_candidates(scores: DataFrame, metric: str) -> DataFrame:
 
     Series where any fold failed for every candidate are left out.
     """
+    # Folds are added in their order, so equal candidates get equal means.
+    folds = F.array_sort(F.collect_list(F.struct("fold", F.col(metric).alias("score"))))
     per_candidate = scores.groupBy("hospital", "candidate").agg(
-        F.avg(metric).alias("cv_score"), F.count_if(F.col("status") != "ok").alias("_failed")
+        (F.aggregate(folds, F.lit(0.0), lambda total, f: total + f["score"]) / F.count(F.lit(1))).alias("cv_score"),
+        F.count_if(F.col("status") != "ok").alias("_failed"),
     )
     ok = per_candidate.filter((F.col("_failed") == 0) & F.col("cv_score").isNotNull())
     return ok.groupBy("hospital").agg(
@@ -183,26 +202,57 @@ def _refit_fn(model: str, grid: Sequence[dict]):
 
 
 def refit_predict(split: DataFrame, chosen: DataFrame, model: str, grid: Sequence[dict] | None = None) -> DataFrame:
-    """Refit each series' chosen candidate on all its training rows and predict its test rows."""
+    """Refit each series' chosen candidate on all its training rows and predict its test rows.
+
+    ``status`` is 'ok'; a series that fails has one row without a prediction
+    whose status names the reason.
+    """
     grid = list(GRIDS[model] if grid is None else grid)
     rows = spread(split.select(*MODEL_COLUMNS, "side").join(chosen.select("hospital", "candidate"), "hospital"), "hospital")
-    return rows.groupBy("hospital").applyInPandas(_refit_fn(model, grid), PREDICTION_SCHEMA)
+    return rows.groupBy("hospital").applyInPandas(guarded(_refit_fn(model, grid), OUTCOME_SCHEMA), OUTCOME_SCHEMA)
+
 
+def predictions_of(outcomes: DataFrame) -> DataFrame:
+    """The rows of ``outcomes`` that hold a prediction."""
+    return outcomes.filter(F.col("status") == "ok").drop("status")
 
-def tuned_forecast(split: DataFrame, model: str, grid: Sequence[dict] | None = None, n_splits: int = 3):
+
+def series_report(outcomes: DataFrame) -> DataFrame:
+    """Per series: test rows, MAE, MSE, R squared, and 'ok' or the reason of its failure."""
+    errors = forecast_errors(outcomes, by=("hospital",))
+    status = outcomes.groupBy("hospital").agg(F.max(F.when(F.col("status") != "ok", F.col("status"))).alias("_failure"))
+    return errors.join(status, "hospital").select(
+        "hospital",
+        F.when(F.col("_failure").isNull(), F.col("n")).otherwise(0).alias("n_test"),
+        "mae",
+        "mse",
+        "r2",
+        F.coalesce("_failure", F.lit("ok")).alias("status"),
+    )
+
+
+def tuned_forecast(split: DataFrame, model: str, grid: Sequence[dict] | None = None, n_splits: int = 3) -> tuple[DataFrame, DataFrame]:
     """Grid search on folds, choice, refit and holdout predictions.
 
-    Returns ``(predictions, chosen, scores)``; ``chosen`` carries the winning
-    parameters as JSON text and the fold score.
+    Returns ``(predictions, report)``. The report has one row per series: the
+    winning parameters as JSON text, their fold score, and the columns of
+    ``series_report``. Scores and forecasts are stored, so each fit runs once.
     """
     grid = list(GRIDS[model] if grid is None else grid)
-    scores = grid_scores(split, model, grid, n_splits)
-    chosen = choose_candidates(scores, CHOICE_METRIC[model])
+    scores = cut_lineage(grid_scores(split, model, grid, n_splits))
     params = split.sparkSession.createDataFrame(
         [(i, json.dumps(c)) for i, c in enumerate(grid)], "candidate int, params string"
     )
-    chosen = chosen.join(F.broadcast(params), "candidate")
-    return refit_predict(split, chosen, model, grid), chosen, scores
+    chosen = choose_candidates(scores, CHOICE_METRIC[model]).join(F.broadcast(params), "candidate")
+    outcomes = cut_lineage(refit_predict(split, chosen, model, grid))
+    searched = scores.groupBy("hospital").agg(F.max(F.when(F.col("status") != "ok", F.col("status"))).alias("_search"))
+    report = (
+        searched.join(chosen.drop("candidate"), "hospital", "left")
+        .join(series_report(outcomes), "hospital", "left")
+        .withColumn("status", F.coalesce("status", "_search"))
+        .select("hospital", "params", "cv_score", "n_test", "mae", "mse", "r2", "status")
+    )
+    return predictions_of(outcomes), report
 
 
 def mean_baseline(split: DataFrame) -> DataFrame:
@@ -224,6 +274,7 @@ ARIMA_SCHEMA = T.StructType(
         T.StructField("step", T.IntegerType()),
         T.StructField("actual", T.LongType()),
         T.StructField("predicted", T.DoubleType()),
+        T.StructField("status", T.StringType()),
     ]
 )
 
@@ -234,11 +285,7 @@ def _arima_fn(order):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("position")
         train, test = pdf[pdf["side"] == "train"], pdf[pdf["side"] == "test"]
-        try:
-            fit = fit_arima(train["patients"].to_numpy(float), p, q)
-            pred = fit.forecast(len(test))
-        except Exception:
-            return pd.DataFrame(columns=[f.name for f in ARIMA_SCHEMA.fields])
+        pred = fit_arima(train["patients"].to_numpy(float), p, q).forecast(len(test))
         return pd.DataFrame(
             {
                 "hospital": test["hospital"].to_numpy(),
@@ -254,9 +301,12 @@ def _arima_fn(order):
 
 
 def arima_forecast(split: DataFrame, order=(2, 1, 2)) -> DataFrame:
-    """ARIMA fitted to each series' training rows, forecasting all its test rows in one run."""
+    """ARIMA fitted to each series' training rows, forecasting all its test rows in one run.
+
+    Has the ``status`` column of ``refit_predict``.
+    """
     rows = spread(split.select("hospital", "visit_date", "shift", "position", "patients", "side"), "hospital")
-    return rows.groupBy("hospital").applyInPandas(_arima_fn(order), ARIMA_SCHEMA)
+    return rows.groupBy("hospital").applyInPandas(guarded(_arima_fn(order), ARIMA_SCHEMA), ARIMA_SCHEMA)
 
 
 BACKTEST_SCHEMA = T.StructType(
@@ -329,6 +379,9 @@ def _gbt_fixed_fn(params):
 
 
 def gbt_fixed_forecast(summary: DataFrame, params: dict | None = None, **split_args) -> DataFrame:
-    """Boosting with fixed settings on the gapped last-fold split of each long series."""
+    """Boosting with fixed settings on the gapped last-fold split of each long series.
+
+    Has the ``status`` column of ``refit_predict``.
+    """
     rows = spread(gapped_split(summary, **split_args).select(*MODEL_COLUMNS, "triage_seq_sum", "role"), "hospital")
-    return rows.groupBy("hospital").applyInPandas(_gbt_fixed_fn(params or FIXED_GBT), PREDICTION_SCHEMA)
+    return rows.groupBy("hospital").applyInPandas(guarded(_gbt_fixed_fn(params or FIXED_GBT), OUTCOME_SCHEMA), OUTCOME_SCHEMA)

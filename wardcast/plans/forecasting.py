@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +10,32 @@ from pyspark.sql import functions as F
 from wardcast.functions.temporal import shift_label, shift_timestamp
 from wardcast.operators import features, forecast, metrics, splits
 from wardcast.plans.visits import build_shift_summary
-from wardcast.runtime import cut_lineage
+from wardcast.runtime import cut_lineage, new_work_dir
 
 KEY = ["hospital", "visit_date", "shift"]
 
 
-def modelling_split(spark: SparkSession, base: str) -> DataFrame:
-    """Modelling rows of the eligible hospitals with side and position, checkpointed.
+def modelling_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The shift summary, checkpointed.
 
     Every model reads this frame several times; the checkpoint in the shared
     folder keeps the visit pipeline from running once per read and survives
     the loss of executors.
     """
-    return cut_lineage(splits.holdout_split(build_shift_summary(spark, base)))
+    return cut_lineage(build_shift_summary(spark, base))
+
+
+def skipped_series(summary: DataFrame) -> DataFrame:
+    """The hospitals that no model forecasts, with the reason as ``status``."""
+    reason = F.when(F.col("n_rows") < splits.MIN_ROWS, f"skipped: fewer than {splits.MIN_ROWS} modelling rows")
+    return splits.eligible_series(summary).filter("not eligible").select(
+        "hospital", reason.otherwise("skipped: no rows on one side of the cutoff").alias("status")
+    )
+
+
+def publish_report(report: DataFrame, model: str, path: str | None) -> None:
+    """Write a model's report to ``path``, or to a new folder under the shared work folder."""
+    report.write.parquet(path or new_work_dir(report.sparkSession, f"report-{model}"))
 
 
 def eligible_series(spark: SparkSession, base: str) -> DataFrame:
@@ -64,50 +78,62 @@ def forecast_mean_baseline(spark: SparkSession, base: str) -> DataFrame:
     return forecast.mean_baseline(splits.holdout_split(build_shift_summary(spark, base)))
 
 
-def _tuned(spark: SparkSession, base: str, model: str) -> DataFrame:
-    preds, _, _ = forecast.tuned_forecast(modelling_split(spark, base), model)
-    return preds
+def _tuned(spark: SparkSession, base: str, model: str, report_path: str | None) -> DataFrame:
+    summary = modelling_summary(spark, base)
+    predictions, report = forecast.tuned_forecast(splits.holdout_split(summary), model)
+    publish_report(report.unionByName(skipped_series(summary), allowMissingColumns=True), model, report_path)
+    return predictions
+
 
+def forecast_tree(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
+    """Regression tree tuned on time folds, refitted, holdout predictions.
 
-def forecast_tree(spark: SparkSession, base: str) -> DataFrame:
-    """Regression tree tuned on time folds, refitted, holdout predictions."""
-    return _tuned(spark, base, "tree")
+    Like every forecast here it also writes a report with one row per hospital:
+    chosen parameters, fold score, test errors, and why a hospital has none.
+    """
+    return _tuned(spark, base, "tree", report_path)
 
 
-def forecast_forest(spark: SparkSession, base: str) -> DataFrame:
+def forecast_forest(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
     """Random forest without bootstrap tuned on time folds, holdout predictions."""
-    return _tuned(spark, base, "forest")
+    return _tuned(spark, base, "forest", report_path)
 
 
-def forecast_gbt_all(spark: SparkSession, base: str) -> DataFrame:
+def forecast_gbt_all(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
     """Gradient boosting tuned by squared error for every hospital, holdout predictions."""
-    return _tuned(spark, base, "gbt")
+    return _tuned(spark, base, "gbt", report_path)
 
 
-def forecast_hist_gbt_all(spark: SparkSession, base: str) -> DataFrame:
+def forecast_hist_gbt_all(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
     """Histogram gradient boosting tuned by absolute error for every hospital, holdout predictions."""
-    return _tuned(spark, base, "hist_gbt")
+    return _tuned(spark, base, "hist_gbt", report_path)
 
 
-def forecast_gbt_fixed(spark: SparkSession, base: str) -> DataFrame:
+def forecast_gbt_fixed(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
     """Fixed-setting boosting on the gapped final fold of each long series."""
-    return forecast.gbt_fixed_forecast(build_shift_summary(spark, base))
+    outcomes = cut_lineage(forecast.gbt_fixed_forecast(build_shift_summary(spark, base)))
+    publish_report(forecast.series_report(outcomes), "gbt-fixed", report_path)
+    return forecast.predictions_of(outcomes)
 
 
-def forecast_arima(spark: SparkSession, base: str) -> DataFrame:
+def forecast_arima(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
     """ARIMA(2,1,2) per hospital, one multi-step forecast over the holdout."""
-    return forecast.arima_forecast(modelling_split(spark, base))
+    summary = modelling_summary(spark, base)
+    outcomes = cut_lineage(forecast.arima_forecast(splits.holdout_split(summary)))
+    report = forecast.series_report(outcomes).unionByName(skipped_series(summary), allowMissingColumns=True)
+    publish_report(report, "arima", report_path)
+    return forecast.predictions_of(outcomes)
 
 
 def backtest_arima(spark: SparkSession, base: str) -> DataFrame:
     """ARIMA(2,1,2) refitted on three expanding folds per hospital, with fold MAE."""
-    return forecast.arima_backtest(modelling_split(spark, base))
+    return forecast.arima_backtest(splits.holdout_split(modelling_summary(spark, base)))
 
 
 def grid_search_scores(spark: SparkSession, base: str) -> DataFrame:
     """Fold MAE of every regression-tree candidate per eligible hospital, and the chosen one."""
-    split = modelling_split(spark, base)
-    scores = forecast.grid_scores(split, "tree")
+    split = splits.holdout_split(modelling_summary(spark, base))
+    scores = cut_lineage(forecast.grid_scores(split, "tree"))
     wide = scores.groupBy("hospital", "candidate").agg(
         *[F.first(F.when(F.col("fold") == i, F.col("mae")), ignorenulls=True).alias(f"fold_mae_{i}") for i in range(3)]
     ).withColumn("mean_mae", (F.col("fold_mae_0") + F.col("fold_mae_1") + F.col("fold_mae_2")) / 3)
@@ -133,38 +159,37 @@ def grid_search_scores(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def all_predictions(spark: SparkSession, base: str) -> DataFrame:
-    """Holdout predictions of every model, tagged by model name, checkpointed as one table."""
-    split = modelling_split(spark, base)
-    cols = [*KEY, "actual", "predicted"]
-    parts = [forecast.mean_baseline(split).select(*cols).withColumn("model", F.lit("mean"))]
+def all_predictions(summary: DataFrame, path: str | None = None) -> DataFrame:
+    """Holdout predictions of every model, tagged by model name, written as one table and read back."""
+    spark, split = summary.sparkSession, splits.holdout_split(summary)
+    parts = {"mean": forecast.mean_baseline(split)}
     for model in ["tree", "forest", "gbt", "hist_gbt"]:
-        preds, _, _ = forecast.tuned_forecast(split, model)
-        parts.append(preds.select(*cols).withColumn("model", F.lit(model)))
-    parts.append(forecast.arima_forecast(split).select(*cols).withColumn("model", F.lit("arima")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return cut_lineage(union.select("model", *cols))
+        parts[model], report = forecast.tuned_forecast(split, model)
+        publish_report(report, model, None)
+    parts["arima"] = forecast.predictions_of(forecast.arima_forecast(split))
+    tagged = [p.select(F.lit(model).alias("model"), *KEY, "actual", "predicted") for model, p in parts.items()]
+    path = path or new_work_dir(spark, "predictions")
+    reduce(DataFrame.unionByName, tagged).write.parquet(path)
+    return spark.read.schema(tagged[0].schema).parquet(path)
 
 
 def forecast_errors(spark: SparkSession, base: str) -> DataFrame:
     """MAE, MSE and R squared per model and hospital over the holdout."""
-    return metrics.forecast_errors(all_predictions(spark, base))
+    return metrics.forecast_errors(all_predictions(modelling_summary(spark, base)))
 
 
 def actual_vs_predicted(spark: SparkSession, base: str) -> DataFrame:
     """Actual and predicted patients per model, hospital and held-out shift on a time axis."""
-    return metrics.actual_vs_predicted(all_predictions(spark, base))
+    return metrics.actual_vs_predicted(all_predictions(modelling_summary(spark, base)))
 
 
 def prediction_counts_by_shift(spark: SparkSession, base: str) -> DataFrame:
     """Per model and shift: held-out predictions, mean actual and mean predicted."""
-    return metrics.prediction_counts_by_shift(all_predictions(spark, base))
+    return metrics.prediction_counts_by_shift(all_predictions(modelling_summary(spark, base)))
 
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
     """Every model's holdout MAE per eligible hospital and the best model."""
-    errors = metrics.forecast_errors(all_predictions(spark, base))
-    eligible = splits.eligible_series(build_shift_summary(spark, base)).filter("eligible")
-    return metrics.compare_models(errors, eligible)
+    summary = modelling_summary(spark, base)
+    errors = metrics.forecast_errors(all_predictions(summary))
+    return metrics.compare_models(errors, splits.eligible_series(summary).filter("eligible"))
