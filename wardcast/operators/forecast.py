@@ -106,7 +106,8 @@ def guarded(fit, schema: T.StructType):
                 raise ValueError("non-finite forecast")
             return found.assign(status="ok")
         except Exception as exc:
-            return pd.DataFrame([{"hospital": pdf["hospital"].iloc[0], "status": f"failed: {exc}"}], columns=schema.names)
+            row = dict.fromkeys(schema.names) | {"hospital": pdf["hospital"].iloc[0], "status": f"failed: {exc}"}
+            return pd.DataFrame([row])
 
     return run
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from wardcast.plans.visits import build_shift_summary
 from wardcast.runtime import cut_lineage, new_work_dir
 
 KEY = ["hospital", "visit_date", "shift"]
+# The slowest search comes first, so that the others fill the cores it leaves free.
+TUNED_MODELS = ["gbt", "hist_gbt", "forest", "tree"]
 
 
 def modelling_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -160,11 +163,16 @@ def grid_search_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def all_predictions(summary: DataFrame, path: str | None = None) -> DataFrame:
-    """Holdout predictions of every model, tagged by model name, written as one table and read back."""
+    """Holdout predictions of every model, tagged by model name, written as one table and read back.
+
+    The searches are submitted together, so no core waits for the last series of one model.
+    """
     spark, split = summary.sparkSession, splits.holdout_split(summary)
     parts = {"mean": forecast.mean_baseline(split)}
-    for model in ["tree", "forest", "gbt", "hist_gbt"]:
-        parts[model], report = forecast.tuned_forecast(split, model)
+    with ThreadPoolExecutor(len(TUNED_MODELS)) as pool:
+        tuned = list(pool.map(lambda model: forecast.tuned_forecast(split, model), TUNED_MODELS))
+    for model, (predictions, report) in zip(TUNED_MODELS, tuned, strict=True):
+        parts[model] = predictions
         publish_report(report, model, None)
     parts["arima"] = forecast.predictions_of(forecast.arima_forecast(split))
     tagged = [p.select(F.lit(model).alias("model"), *KEY, "actual", "predicted") for model, p in parts.items()]
