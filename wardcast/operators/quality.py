@@ -39,9 +39,8 @@ def null_cooccurrence(features: DataFrame, pairs: Sequence[tuple[str, str]]) ->
             F.count_if(nb).alias(f"b{i}"),
             F.count_if(na != nb).alias(f"m{i}"),
         ]
-    one = features.agg(*aggs)
-    parts = [
-        one.select(
+    rows = [
+        F.struct(
             F.lit(a).alias("column_a"),
             F.lit(b).alias("column_b"),
             F.col(f"a{i}").alias("nulls_a"),
@@ -51,10 +50,7 @@ def null_cooccurrence(features: DataFrame, pairs: Sequence[tuple[str, str]]) ->
         )
         for i, (a, b) in enumerate(pairs)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return features.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def missing_by_month(features: DataFrame, col: str = "triage_level") -> DataFrame:

@@ -7,7 +7,9 @@ many visits feed a hospital.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.temporal import shift_order
@@ -24,39 +26,36 @@ def series_order(chronological: bool = False) -> list:
     return [F.col("visit_date"), F.col("shift")]
 
 
-def modelling_rows(summary: DataFrame) -> DataFrame:
-    """Shift-summary rows with no null in any column (drops each series' warm-up rows)."""
-    return summary.na.drop(how="any")
+def is_complete(summary: DataFrame) -> Column:
+    """Whether a row has a value in every column; NaN counts as none."""
+    numbers = {name for name, kind in summary.dtypes if kind in ("double", "float")}
+    present = [F.col(c).isNotNull() & ~F.isnan(c) if c in numbers else F.col(c).isNotNull() for c in summary.columns]
+    return reduce(Column.__and__, present)
 
 
-def with_cutoff(rows: DataFrame, months: int = HOLDOUT_MONTHS) -> DataFrame:
-    """Add ``cutoff`` = the hospital's latest date minus ``months`` calendar months (day clamped)."""
-    w = Window.partitionBy(SERIES_KEY)
-    return rows.withColumn("cutoff", F.add_months(F.max("visit_date").over(w), -months))
+def modelling_rows(summary: DataFrame) -> DataFrame:
+    """Shift-summary rows with no null in any column (drops each series' warm-up rows)."""
+    return summary.filter(is_complete(summary))
 
 
 def eligible_series(summary: DataFrame, min_rows: int = MIN_ROWS, months: int = HOLDOUT_MONTHS) -> DataFrame:
-    """Per hospital of the summary: modelling rows, cutoff, train and test sizes, eligibility."""
-    rows = with_cutoff(modelling_rows(summary), months)
-    stats = rows.groupBy(SERIES_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.first("cutoff").alias("cutoff"),
-        F.count_if(F.col("visit_date") <= F.col("cutoff")).alias("n_train"),
-        F.count_if(F.col("visit_date") > F.col("cutoff")).alias("n_test"),
-    )
-    hospitals = summary.select(SERIES_KEY).distinct()
+    """Per hospital of the summary: modelling rows, cutoff, train and test sizes, eligibility.
+
+    ``cutoff`` is the date of the latest modelling row minus ``months`` calendar
+    months (day clamped). The summary is read once.
+    """
+    date = F.when(is_complete(summary), F.col("visit_date"))
+    last = F.max("_date").over(Window.partitionBy(SERIES_KEY))
+    rows = summary.select(SERIES_KEY, date.alias("_date")).withColumn("cutoff", F.add_months(last, -months))
     return (
-        hospitals.join(stats, SERIES_KEY, "left")
-        .select(
-            SERIES_KEY,
-            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-            "cutoff",
-            F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
-            F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
-        )
-        .withColumn(
-            "eligible", (F.col("n_rows") >= min_rows) & (F.col("n_train") > 0) & (F.col("n_test") > 0)
+        rows.groupBy(SERIES_KEY)
+        .agg(
+            F.count("_date").alias("n_rows"),
+            F.first("cutoff").alias("cutoff"),
+            F.count_if(F.col("_date") <= F.col("cutoff")).alias("n_train"),
+            F.count_if(F.col("_date") > F.col("cutoff")).alias("n_test"),
         )
+        .withColumn("eligible", (F.col("n_rows") >= min_rows) & (F.col("n_train") > 0) & (F.col("n_test") > 0))
     )
 
 

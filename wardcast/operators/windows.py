@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,35 +11,31 @@ from pyspark.sql import functions as F
 SHIFT_KEY = ["hospital", "visit_date", "shift"]
 
 
-def _null_if_key_missing(value: Column, keys: Sequence[str]) -> Column:
-    present = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        present = cond if present is None else present & cond
-    return F.when(present, value)
-
-
-def shift_counters(visits: DataFrame, key: Sequence[str] = SHIFT_KEY) -> DataFrame:
+def shift_counters(visits: DataFrame, key: Sequence[str] = SHIFT_KEY, keyed_only: bool = False) -> DataFrame:
     """Add ``shift_seq``, ``triage_seq``, ``mean_age`` and ``male_share``.
 
     ``shift_seq`` numbers the visits 1..n within the shift key in ``visit_id``
     (input) order, ``triage_seq`` does the same within key and triage level;
     ``mean_age`` and ``male_share`` (a 0-1 fraction of non-null ``is_male``)
-    describe the whole shift. Rows with a null hospital or date get nulls.
-    All four windows share one partitioning, so Spark shuffles once.
+    describe the whole shift. All four windows share one partitioning, so Spark
+    shuffles once.
+
+    Rows with a null hospital or date get nulls, each in a window of its own so
+    that they never meet in one task. With ``keyed_only`` they are dropped first.
     """
-    key = list(key)
-    by_shift = Window.partitionBy(*key)
-    by_triage = Window.partitionBy(*key, "triage_level")
-    ordered_shift = by_shift.orderBy("visit_id")
-    ordered_triage = by_triage.orderBy("visit_id")
-    guard_cols = [k for k in key if k != "shift"]
+    has_key = reduce(Column.__and__, [F.col(k).isNotNull() for k in key if k != "shift"])
+    if keyed_only:
+        visits, parts = visits.filter(has_key), list(key)
+    else:
+        parts = [*key, F.when(~has_key, F.col("visit_id"))]
+    by_shift = Window.partitionBy(*parts)
+    by_triage = Window.partitionBy(*parts, "triage_level")
     return visits.withColumns(
         {
-            "shift_seq": _null_if_key_missing(F.row_number().over(ordered_shift), guard_cols).cast("long"),
-            "triage_seq": _null_if_key_missing(F.row_number().over(ordered_triage), guard_cols).cast("long"),
-            "mean_age": _null_if_key_missing(F.avg("age").over(by_shift), guard_cols),
-            "male_share": _null_if_key_missing(F.avg("is_male").over(by_shift), guard_cols),
+            "shift_seq": F.when(has_key, F.row_number().over(by_shift.orderBy("visit_id"))).cast("long"),
+            "triage_seq": F.when(has_key, F.row_number().over(by_triage.orderBy("visit_id"))).cast("long"),
+            "mean_age": F.when(has_key, F.avg("age").over(by_shift)),
+            "male_share": F.when(has_key, F.avg("is_male").over(by_shift)),
         }
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.operators import clean, summaries
+from wardcast.operators import clean, summaries, windows
 from wardcast.runtime import cut_lineage, new_work_dir
 from wardcast.sources.tables import Inputs
 
@@ -23,7 +23,7 @@ MERGE_COLUMNS = [
 
 
 def _summary_of(visits: DataFrame) -> DataFrame:
-    return summaries.shift_summary(summaries.enrich_visits(visits)).select(*MERGE_COLUMNS)
+    return summaries.shift_summary(windows.shift_counters(visits, keyed_only=True)).select(*MERGE_COLUMNS)
 
 
 def build_store(visits: DataFrame, visits_path: str, summary_path: str) -> None:

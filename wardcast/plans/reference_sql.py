@@ -22,6 +22,8 @@ _VIEW_ORDER = [
     "site_stations",
     "hourly_rain",
     "modelling_rows",
+    "fixed_shifts",
+    "roster_rows",
 ]
 
 

@@ -149,7 +149,7 @@ def latest_record_per_visit(spark: SparkSession, base: str) -> DataFrame:
     return quality.latest_record_per_visit(Inputs(spark, base).visit_log, RAW_TEXT_COLUMNS)
 
 
-def approx_distinct_zones(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_zones(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Per hospital, an approximate distinct count of health zones (HyperLogLog++)."""
     from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.operators import clean, enrich, summaries, windows
+from wardcast.operators import clean, enrich, rosters, summaries, windows
 from wardcast.sources.tables import Inputs, RAW_TEXT_COLUMNS
 
 ENRICHED_REPORT_COLUMNS = [
@@ -63,12 +63,12 @@ def enrich_visits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def counted_visits(spark: SparkSession, base: str) -> DataFrame:
-    """Clean visits with the shift counters and shift means the summaries read.
+    """Clean visits of a known hospital and date, with the shift counters and means the summaries read.
 
     The rural share is left out: no summary column uses it, and computing it
     costs a second pass over the visits.
     """
-    return windows.shift_counters(clean_visits(spark, base))
+    return windows.shift_counters(clean_visits(spark, base), keyed_only=True)
 
 
 def build_shift_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -86,6 +86,16 @@ def shift_summary_fixed(spark: SparkSession, base: str) -> DataFrame:
     return summaries.shift_summary_fixed(clean_visits(spark, base), Inputs(spark, base).holiday_dates)
 
 
+def demand_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Usual patient load per hospital, weekday and shift, for planning rosters."""
+    return rosters.demand_profile(shift_summary_fixed(spark, base))
+
+
+def unusual_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Surges and lulls: shifts whose patient count is an outlier for their hospital, weekday and shift."""
+    return rosters.unusual_shifts(shift_summary_fixed(spark, base))
+
+
 def rural_share_by_shift(spark: SparkSession, base: str) -> DataFrame:
     """Per shift label, the percentage of rural visits among those with a known origin."""
     return summaries.rural_share(clean_visits(spark, base)).select("shift", "rural_visits", "known_origin", "rural_pct")
