@@ -8,7 +8,7 @@ from math import log10
 import numpy as np
 
 from wardcast.llm.gated_network import Network, gradients, log_softmax, sequence_scores, _step
-from wardcast.llm.language_model import language_model_report
+from wardcast.llm.language_model import RARE, SHARED_CLASSES, _vocabulary, language_model_report
 
 
 def small_network(rng):
@@ -65,3 +65,13 @@ def test_odd_rows(spark, tmp_path):
     rows = [(1, None, "x"), (2, "", "y"), (None, "a b", None), (1, "word " * 50_000, "z")]
     spark.createDataFrame(rows, "doc_id long, text string, score string").write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(r.n_tokens for r in language_model_report(spark, str(tmp_path)).collect()) == [1, 1, 3, 50_001]
+
+
+def test_shares_of_very_frequent_words_add_up(spark):
+    seen = np.array([1, 1, 2, 5] + [1_000_000 + 50_000 * k for k in range(300)])
+    counts = spark.createDataFrame(list(enumerate(seen.tolist())), "word long, seen long")
+    vocabulary = _vocabulary(counts, 10)
+    classes = vocabulary.classes(np.arange(len(seen)).astype(np.uint64), seen)
+    sums = np.bincount(classes, weights=np.exp(vocabulary.log_share(classes, seen)))
+    assert np.allclose(sums[np.unique(classes[classes != RARE])], 1)
+    assert len(vocabulary.bounds) == SHARED_CLASSES - 1

@@ -88,21 +88,19 @@ def _vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
     """Class bounds and totals from the counts of all words."""
     top = counts.where("seen > 1").orderBy(F.desc("seen"), "word").limit(OWN_CLASSES).toPandas()
     single = np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
-    # Equal shares of the tokens, from a table of how many words have each count.
-    rest = counts.where("seen > 0").groupBy("seen").agg(F.count("*").alias("words"))
-    levels = rest.groupBy(F.least("seen", F.lit(1_000_000)).alias("seen")).agg(F.sum("words").alias("words"), F.sum(F.col("seen") * F.col("words")).alias("tokens")).toPandas()
-    levels = levels.sort_values("seen")
-    seen, tokens = levels["seen"].to_numpy(np.int64), levels["tokens"].to_numpy(np.float64)
+    # Equal shares of the tokens, from a table of how many words have each count. Different
+    # counts add up to the tokens at least, so their number grows with the root of the corpus.
+    levels = counts.where("seen > 0").groupBy("seen").agg(F.count("*").alias("words")).toPandas().sort_values("seen")
+    seen, words = levels["seen"].to_numpy(np.int64), levels["words"].to_numpy(np.int64)
+    tokens = seen * words
     shared = tokens * (seen > 1)
-    for count in np.minimum(top["seen"].to_numpy(np.int64), 1_000_000):
-        shared[seen == count] -= count
-    shared = np.maximum(shared, 0)
+    np.subtract.at(shared, np.searchsorted(seen, top["seen"].to_numpy(np.int64)), top["seen"].to_numpy(np.int64))
     filled = np.cumsum(shared) / max(shared.sum(), 1)
     bounds = np.unique([seen[np.searchsorted(filled, k / SHARED_CLASSES)] for k in range(1, SHARED_CLASSES)]) if shared.sum() else np.zeros(0, np.int64)
     mass = np.zeros(2 + len(bounds) + 1 + len(single))
     np.add.at(mass, 2 + np.searchsorted(bounds, seen, side="right"), shared)
-    once = int(levels["words"][levels["seen"] == 1].sum())
-    return Vocabulary(single, bounds, mass, documents, int(tokens.sum()) + documents, int(levels["words"].sum()) + bool(documents), once)
+    once = int(words[seen == 1].sum())
+    return Vocabulary(single, bounds, mass, documents, int(tokens.sum()) + documents, int(words.sum()) + bool(documents), once)
 
 
 def _fit_network(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> Network:
