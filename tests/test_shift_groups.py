@@ -3,7 +3,7 @@
 import datetime as dt
 
 from wardcast.operators.quality import null_cooccurrence
-from wardcast.operators.rosters import demand_profile, unusual_shifts
+from wardcast.operators.rosters import demand_profile, roster_rows, unusual_shifts
 from wardcast.operators.splits import eligible_series
 from wardcast.operators.windows import shift_counters
 from wardcast.plans import forecasting, reports
@@ -72,3 +72,9 @@ def test_surges_and_lulls_of_one_weekday(spark):
     assert profile["A"].mean * 9 == sum(patients) and profile["B"].std == 0
     found = {(r.hospital, r.visit_date): (r.patients, r.usual, r.low, r.high, r.kind) for r in unusual_shifts(summary).collect()}
     assert found == {("A", mondays[7]): (40, 11.0, 7.0, 15.0, "surge"), ("A", mondays[8]): (0, 11.0, 7.0, 15.0, "lull")}
+
+
+def test_rosters_leave_out_only_the_dropped_months(spark):
+    days = [dt.date(2020, 3, 2), dt.date(2020, 12, 31), dt.date(2021, 1, 1), dt.date(2021, 4, 30), dt.date(2021, 5, 1)]
+    summary = spark.createDataFrame([("A", d, "Día", 5) for d in days], "hospital string, visit_date date, shift string, patients long")
+    assert {r.visit_date for r in roster_rows(summary).collect()} == {days[0], days[1], days[4]}
