@@ -5,11 +5,13 @@ start at slot ``k / w`` and is due by slot ``(k + 1) / w``; at every slot the
 released block with the earliest deadline goes next. Every source then stays
 less than one block away from its share at any slot.
 
-Weights are whole numbers of slots per period, so the order repeats and only
-one period is planned on the driver, whatever the size of the corpus. When a
-source runs out, the others go on with their weights scaled up, so no row is
-dropped or repeated. Plans stay bounded: the ``MAX_SOURCES`` largest sources
-are scheduled one by one and the rest share one schedule entry.
+Weights are used as they are, without rounding, so no error adds up over a long
+corpus. When a source runs out, the others go on with their weights scaled up,
+so no row is dropped or repeated. The driver keeps one number for each block.
+
+The ``MAX_SOURCES`` largest sources are scheduled one by one. The rest share one
+schedule entry that weighs as much as all of them, and within it their rows are
+sorted by deadlines of their own, which Spark does in bounded groups.
 
 A row without a source counts as source ``""``. Rows with the same id take
 their places in any order among themselves.
@@ -18,6 +20,7 @@ their places in any order among themselves.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,86 +29,71 @@ from pyspark.sql import functions as F
 from wardcast.llm.documents import read_corpus_table
 
 BLOCK_ROWS = 64
-PERIOD = 1000
+STRETCH_BLOCKS = 1000
 MAX_SOURCES = 200
 RANK_GROUP_ROWS = 20_000
+# A source of weight 0 counts as this, which puts it behind the others.
+LEAST_WEIGHT = 1e-9
+
 
+class Stretch(NamedTuple):
+    """The slots of a source's blocks from ``first_block`` on."""
 
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in one period: at least one each, in sum exactly ``period``."""
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    while (missing := period - sum(shares.values())) != 0:
-        step = 1 if missing > 0 else -1
-        able = [s for s in shares if shares[s] + step >= 1]
-        best = max(able, key=lambda s: (step * (exact[s] - shares[s]), s))
-        shares[best] += step
-    return shares
+    source: str
+    first_block: int
+    slots: list[int]
 
 
-def plan_period(shares: dict[str, int]) -> list[str]:
-    """Source of every slot of one period, by earliest deadline among released blocks."""
-    period = sum(shares.values())
-    waiting = [(0, s, 0) for s in sorted(shares)]  # release slot, source, block
+def slot_order(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[str]:
+    """Source of every slot, by earliest deadline among released blocks.
+
+    Time runs so that a source of weight ``w`` is owed ``w`` blocks per unit. A
+    slot takes the inverse of the weight of all sources that have blocks left.
+    """
+    left = {s: n for s, n in blocks.items() if n}
+    waiting = [(0.0, s, 0) for s in sorted(left)]  # release time, source, block
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    order = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+    ready: list[tuple[float, str, int]] = []
+    since, slots, rate = 0.0, 0, sum(weights[s] for s in left)
+    while left:
+        slots += 1
+        # The tolerance keeps a block that is due to start exactly now from starting a slot early.
+        now = (since + slots / rate) * (1 - 1e-12)
+        while waiting and (waiting[0][0] < now or not ready):
             _, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // shares[s]), s, k))
+            heapq.heappush(ready, ((k + 1) / weights[s], s, k))
         _, s, k = heapq.heappop(ready)
-        order.append(s)
-        if k + 1 < shares[s]:
-            heapq.heappush(waiting, ((k + 1) * period // shares[s], s, k + 1))
-    return order
+        yield s
+        if k + 1 < left[s]:
+            heapq.heappush(waiting, ((k + 1) / weights[s], s, k + 1))
+        else:
+            del left[s]
+            since, slots, rate = since + slots / rate, 0, sum(weights[x] for x in left)
 
 
-class Stretch(NamedTuple):
-    """Blocks ``first_block`` to ``last_block`` of a source, placed from ``first_slot`` on.
+def plan_mix(blocks: dict[str, int], weights: dict[str, float], length: int = STRETCH_BLOCKS) -> list[Stretch]:
+    """Place all blocks of all sources, in stretches of up to ``length`` blocks of one source."""
+    slots: dict[str, list[int]] = {s: [] for s in blocks}
+    for slot, s in enumerate(slot_order(blocks, weights)):
+        slots[s].append(slot)
+    return [Stretch(s, k, own[k : k + length]) for s, own in slots.items() for k in range(0, len(own), length)]
 
-    ``places`` are the source's slots in one period of ``period`` slots.
-    """
 
-    source: str
-    first_block: int
-    last_block: int
-    first_slot: int
-    period: int
-    places: list[int]
+def smoothed_weights(rows: Column, power: float = 0.5) -> Column:
+    """Targets that lift small sources: each source's row count to a power below one."""
+    return F.pow(rows, F.lit(power))
 
 
-def plan_mix(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[Stretch]:
-    """Place all blocks of all sources; a new stretch begins whenever a source runs out."""
-    left = {s: n for s, n in blocks.items() if n}
-    done = dict.fromkeys(left, 0)
-    plan, slot = [], 0
-    while left:
-        shares = whole_shares({s: weights[s] for s in left}, max(period, len(left)))
-        order = plan_period(shares)
-        places: dict[str, list[int]] = {s: [] for s in left}
-        for at, s in enumerate(order):
-            places[s].append(at)
-        # The stretch ends with the slot that takes the last block of a source.
-        ends = {s: (n - 1) // shares[s] * len(order) + places[s][(n - 1) % shares[s]] for s, n in left.items()}
-        end = min(ends.values())
-        rounds, rest = divmod(end + 1, len(order))
-        for s in list(left):
-            used = rounds * shares[s] + sum(at < rest for at in places[s])
-            if used:
-                plan.append(Stretch(s, done[s], done[s] + used - 1, slot, len(order), places[s]))
-            done[s] += used
-            left[s] -= used
-            if not left[s]:
-                del left[s]
-        slot += end + 1
-    return plan
-
-
-def smoothed_weights(rows: dict[str, int], power: float = 0.5) -> dict[str, float]:
-    """Targets that lift small sources: each source's row count to a power below one."""
-    return {s: n**power for s, n in rows.items()}
+def _ranked(rows: DataFrame, key: str, part: str, order: list[Column], rank: str) -> DataFrame:
+    """``rows`` with their place within ``key``, from 0, by ``part`` and then ``order``.
+
+    Rows are ranked in groups of one part, and each group is shifted by the rows before it.
+    """
+    before = f"{rank}_before"
+    earlier = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(key, part).count().select(key, part, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before))
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(key, part).orderBy(*order)) - 1)
+    return numbered.join(offsets, [key, part]).withColumn(rank, F.col(rank) + F.col(before)).drop(before, part)
 
 
 def mix_sources(
@@ -119,76 +107,66 @@ def mix_sources(
 
     ``mix`` holds ``source_rank`` (from 0 in its source), ``block``, ``slot``
     and ``position``; sorting by ``position`` gives the mixed order. Sources
-    that ``weights`` leaves out get the mean weight. By default the weights are
+    beyond the ``MAX_SOURCES`` largest are ranked together. Sources that
+    ``weights`` leaves out get the mean weight. By default the weights are
     ``smoothed_weights`` of the row counts.
     """
+    spark = docs.sparkSession
     source = F.coalesce(F.col(source_column).cast("string"), F.lit(""))
     counts = docs.groupBy(source.alias("source")).count()
-    top = counts.orderBy(F.desc("count"), "source").limit(MAX_SOURCES).collect()
-    named = {r["source"]: r["count"] for r in top}
-    total = docs.count()
+    if weights is None:
+        aimed = counts.withColumn("target", smoothed_weights(F.col("count")))
+    else:
+        mean = sum(weights.values()) / len(weights) if weights else 1.0
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, target double")
+        aimed = counts.join(F.broadcast(given), "source", "left").withColumn("target", F.coalesce("target", F.lit(mean)))
+    aimed = aimed.withColumn("target", F.greatest("target", F.lit(LEAST_WEIGHT)))
+    top = aimed.orderBy(F.desc("count"), "source").limit(MAX_SOURCES).collect()
+    named, targets = {r["source"]: r["count"] for r in top}, {r["source"]: r["target"] for r in top}
+    whole = aimed.agg(F.sum("count").alias("rows"), F.sum("target").alias("target"), F.count("*").alias("sources")).first()
+    total = whole["rows"] or 0
     # A name that no source has stands for all sources beyond the largest ones.
     pooled = "other"
     while pooled in named:
         pooled += "+"
-    rows = named | ({pooled: rest} if (rest := total - sum(named.values())) else {})
-    if weights is None:
-        targets = smoothed_weights(rows)
-    else:
-        mean = sum(weights.values()) / len(weights) if weights else 1.0
-        targets = {s: weights.get(s, mean) for s in rows}
+    rows = dict(named)
+    if whole["sources"] > len(named):
+        rows[pooled] = total - sum(named.values())
+        targets[pooled] = whole["target"] - sum(targets.values())
     plan = plan_mix({s: -(-n // block_rows) for s, n in rows.items()}, targets)
 
-    spark = docs.sparkSession
-    stretches = spark.createDataFrame(
-        plan or [Stretch("", 0, -1, 0, 1, [0])],
-        "source string, first_block long, last_block long, first_slot long, period long, places array<long>",
-    ).select(F.struct("*").alias("plan"))
-    names = spark.createDataFrame([(s,) for s in named] or [("",)], "name string")
+    stretches = spark.createDataFrame(plan, "source string, first_block long, slots array<long>").select(F.struct("*").alias("plan"))
 
     def column(name: str) -> str:
         while name in docs.columns:
             name += "_"
         return name
 
-    key, part, before, rank = column("mix_source"), column("mix_part"), column("mix_before"), column("mix_rank")
-    parts = max(1, total // RANK_GROUP_ROWS)
-    keyed = (
-        docs.withColumn(key, source)
-        .join(F.broadcast(names.withColumnRenamed("name", column("name"))), F.col(key) == F.col(column("name")), "left")
-        .withColumn(key, F.coalesce(F.col(column("name")), F.lit(pooled)))
-        .drop(column("name"))
-        .withColumn(part, F.pmod(F.xxhash64(id_column, F.lit("part")), F.lit(parts)))
-    )
-    # Rank a source's rows in bounded groups, then shift each group by the rows before it.
-    offsets = keyed.groupBy(key, part).count()
-    earlier = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = offsets.select(key, part, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before))
-    order = Window.partitionBy(key, part).orderBy(F.xxhash64(id_column), F.col(id_column))
-    ranked = (
-        keyed.withColumn(rank, F.row_number().over(order) - 1)
-        .join(offsets, [key, part])
-        .withColumn(rank, F.col(rank) + F.col(before))
-    )
+    key, part, rank, due = column("mix_source"), column("mix_part"), column("mix_rank"), column("mix_due")
+    by_id = [F.xxhash64(id_column), F.col(id_column)]
+    in_parts = F.pmod(F.xxhash64(id_column, F.lit("part")), F.lit(max(1, total // RANK_GROUP_ROWS)))
+    keyed = docs.withColumn(key, source).withColumn(part, in_parts)
+    if pooled not in rows:
+        ranked = _ranked(keyed, key, part, by_id, rank)
+    else:
+        alone = F.col(key).isin(list(named))
+        ranked = _ranked(keyed.where(alone), key, part, by_id, rank)
+        # A pooled source of weight w has a row due every 1/w units, from a start of its own. At most
+        # targets[pooled] rows are due per unit, which bounds the rows of a part.
+        start = F.xxhash64(key) / F.lit(2.0**64) + 0.5
+        own = aimed.select(F.col("source").alias(key), F.col("target").alias(due))
+        others = _ranked(keyed.where(~alone), key, part, by_id, rank).join(own, key)
+        others = others.withColumn(due, (F.col(rank) + start) / F.col(due)).drop(rank)
+        others = others.withColumn(part, F.floor(F.col(due) * (targets[pooled] / RANK_GROUP_ROWS))).withColumn(key, F.lit(pooled))
+        ranked = ranked.unionByName(_ranked(others, key, part, [F.col(due), *by_id], rank).drop(due))
     block = F.floor(F.col(rank) / block_rows)
-    placed = ranked.join(
-        F.broadcast(stretches),
-        (F.col(key) == F.col("plan.source")) & block.between(F.col("plan.first_block"), F.col("plan.last_block")),
-    )
-    return placed.select(*[F.col(c) for c in docs.columns], _place(F.col(rank), block, block_rows).alias(column("mix")))
-
-
-def _place(rank: Column, block: Column, block_rows: int) -> Column:
-    since = block - F.col("plan.first_block")
-    size = F.size("plan.places")
-    slot = (
-        F.col("plan.first_slot")
-        + F.floor(since / size) * F.col("plan.period")
-        + F.get("plan.places", (since % size).cast("int"))
-    )
-    return F.struct(
-        rank.alias("source_rank"), block.alias("block"), slot.alias("slot"), (slot * block_rows + rank % block_rows).alias("position")
+    same_stretch = F.floor(block / STRETCH_BLOCKS) * STRETCH_BLOCKS == F.col("plan.first_block")
+    placed = ranked.join(F.broadcast(stretches), (F.col(key) == F.col("plan.source")) & same_stretch)
+    slot = F.get("plan.slots", (block - F.col("plan.first_block")).cast("int"))
+    place = F.struct(
+        F.col(rank).alias("source_rank"), block.alias("block"), slot.alias("slot"), (slot * block_rows + F.col(rank) % block_rows).alias("position")
     )
+    return placed.select(*[F.col(c) for c in docs.columns], place.alias(column("mix")))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
