@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from wardcast.llm.embedding_copies import embedding_copies, embedding_copies_report
+from wardcast.llm.embedding_copies import embedding_copies, embedding_copies_report, fit_rotation
 
 
 def plain(rows, least=0.93):
@@ -47,6 +47,24 @@ def test_links_near_the_threshold(spark, monkeypatch):
     assert embedding_copies(df.limit(0)).count() == 0
 
 
+def test_links_of_vectors_with_a_common_direction(spark, monkeypatch):
+    # Random rotations, since a fitted one would adapt to the few vectors here.
+    monkeypatch.setattr("wardcast.llm.embedding_copies.fit_rotation", lambda sample, seed: fit_rotation(sample, seed, 0))
+    # Pairs with a cosine of 0.932, nearly all other cosines are close to 0.64.
+    rng = np.random.default_rng(7)
+    first, second = rng.normal(size=(2, 1000, 256))
+    first[:, 0] = second[:, 0] = 0
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    second -= (first * second).sum(axis=1, keepdims=True) * first
+    second /= np.linalg.norm(second, axis=1, keepdims=True)
+    near = (0.932 - 0.64) / 0.36
+    vectors = 0.6 * np.concatenate([first, near * first + np.sqrt(1 - near**2) * second])
+    vectors[:, 0] = 0.8
+    df = spark.createDataFrame([(k, v, 1) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")
+    links = [r.n_links for r in embedding_copies(df).collect()]
+    assert max(links) == 1 and np.mean(links) > 0.98
+
+
 @pytest.mark.parametrize("tables", ["sf0.1", "odd"])
 def test_recall_on_tables(spark, data_root, tables):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_root}/{tables}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]

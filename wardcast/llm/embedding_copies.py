@@ -6,8 +6,13 @@
    agree on a substring meet in that table. Substrings grow with the logarithm
    of the number of vectors, so buckets stay small, and as many rotated codes
    are made as ``RECALL`` needs for vectors exactly at the threshold.
-3. Vectors that meet are compared by their Hamming distance first and then by
-   the cosine of the original vectors, in double precision.
+3. Vectors that meet are compared by the cosine of the original vectors, in
+   double precision.
+
+Codes tell vectors apart best when the vectors' common direction is taken out
+first, but that also widens the angle between linked ones. The number of codes
+follows from the widened angles, and only as much of the common direction is
+taken out as ``MORE_TABLES`` allows.
 
 Equal vectors of a label are folded into one with a count before anything is
 compared, so a vector that a third of all rows share costs as much as any
@@ -36,8 +41,8 @@ RECALL = 0.995
 SUBSTRING_BITS = (8, 20)
 BUCKET_TARGET = 10
 BUCKET_ROWS = 2_000
-# Codes of linked vectors differ in a share of bits near their angle over pi; this allows for four deviations.
-SPREAD = 4.0
+# Times the tables that vectors without a common direction need.
+MORE_TABLES = 6
 
 
 def fit_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -64,8 +69,28 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _bits(codes: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(codes).sum(axis=-1)
+def tables_needed(sample: np.ndarray, center: np.ndarray, least: float, bits: int, most: float) -> float:
+    """Tables of ``bits`` bits in which linked vectors meet with a chance of ``RECALL``; infinite if over ``most``.
+
+    Linked vectors at the threshold are a fixed distance apart, so the angle
+    between them, seen from ``center``, follows from their distance to it.
+    """
+    away = np.maximum(((sample - center) ** 2).sum(axis=1), 1e-12)
+    share = np.arccos(np.clip(1 - (1 - least) / away, -1, 1)) / np.pi
+    missed = 1 - (1 - share) ** bits
+    enough = lambda tables: not len(missed) or (missed**tables).mean() <= 1 - RECALL
+    return next((n for n in range(1, int(most) + 1) if enough(n)), np.inf)
+
+
+def choose_center(sample: np.ndarray, least: float, bits: int) -> tuple[np.ndarray, int]:
+    """What to subtract before coding, and the tables needed then."""
+    plain = int(np.ceil(np.log(1 - RECALL) / np.log(1 - (1 - np.arccos(least) / np.pi) ** bits)))
+    mean = sample.mean(axis=0) if len(sample) else np.zeros(sample.shape[1])
+    for part in (1.0, 0.75, 0.5, 0.25):
+        tables = tables_needed(sample, part * mean, least, bits, MORE_TABLES * plain)
+        if tables < np.inf:
+            return part * mean, max(plain, int(tables))
+    return np.zeros_like(mean), plain
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
@@ -81,41 +106,32 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
 def _similar_of_width(vectors: DataFrame, width: int, least: float) -> DataFrame:
     chosen = vectors.select("vector", F.xxhash64("id").alias("at")).orderBy("at").limit(FIT_ROWS).toArrow()
     sample = _unit(_as_matrix(chosen.column(0).combine_chunks()))
-    center = sample.mean(axis=0)
-    share = np.arccos(least) / np.pi
     bits = int(np.clip(np.log2(1 + vectors.count() / BUCKET_TARGET), *SUBSTRING_BITS))
     per_code = max(1, width // bits)
     longest = -(-width // per_code)
-    tables = np.log(1 - RECALL) / np.log(1 - (1 - share) ** longest)
+    center, tables = choose_center(sample, least, longest)
     rotations = [fit_rotation(sample - center, seed) for seed in range(int(np.ceil(tables / per_code)))]
-    reach = width * share + SPREAD * np.sqrt(width * share * (1 - share)) + 1
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             unit = _unit(_as_matrix(batch.column(2)))
-            rows, tables, keys = [], [], []
             for c, rotation in enumerate(rotations):
                 signs = (unit - center) @ rotation > 0
                 for t, part in enumerate(np.array_split(signs, per_code, axis=1)):
-                    rows.append(np.arange(len(part)))
-                    keys.append(part @ (1 << np.arange(part.shape[1], dtype=np.int64)))
-                    tables.append(np.full(len(part), c * per_code + t))
-            take = pa.array(np.concatenate(rows))
-            columns = [batch.column(1).take(take), pa.array(np.concatenate(tables)), pa.array(np.concatenate(keys))]
-            yield pa.RecordBatch.from_arrays([*columns, batch.column(0).take(take), batch.column(2).take(take)], ["label", "table", "key", "id", "vector"])
+                    key = part @ (1 << np.arange(part.shape[1], dtype=np.int64))
+                    columns = [batch.column(1), pa.array(np.full(len(part), c * per_code + t)), pa.array(key), batch.column(0), batch.column(2)]
+                    yield pa.RecordBatch.from_arrays(columns, ["label", "table", "key", "id", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(ids: list[int], rows: list) -> pa.RecordBatch:
             order = np.argsort(ids)
             ids = np.array(ids, dtype=np.int64)[order]
             unit = _unit(np.array(rows, dtype=np.float64)[order]) if len(ids) else np.zeros((0, width))
-            codes = np.packbits((unit - center) @ rotations[0] > 0, axis=1)
             first, second = [], []
             for x in range(len(ids) - 1):
-                near = np.flatnonzero(_bits(codes[x + 1 :] ^ codes[x]) <= reach) + x + 1
-                near = near[unit[near] @ unit[x] >= least]
+                near = np.flatnonzero(unit[x + 1 :] @ unit[x] >= least) + x + 1
                 first.append(np.full(len(near), ids[x]))
                 second.append(ids[near])
             ends = [np.concatenate(e) if e else np.zeros(0, np.int64) for e in (first, second)]
