@@ -6,7 +6,9 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from wardcast.llm import language_model
 from wardcast.llm.gated_network import Network, gradients, log_softmax, sequence_scores, _step
 from wardcast.llm.language_model import RARE, SHARED_CLASSES, _vocabulary, language_model_report
 
@@ -75,3 +77,14 @@ def test_shares_of_very_frequent_words_add_up(spark):
     sums = np.bincount(classes, weights=np.exp(vocabulary.log_share(classes, seen)))
     assert np.allclose(sums[np.unique(classes[classes != RARE])], 1)
     assert len(vocabulary.bounds) == SHARED_CLASSES - 1
+
+
+def test_network_learns_from_documents_beyond_the_first_ones(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "START_DOCUMENTS", 1)
+    rows = [(k, " ".join(["one two three four"] * 100)) for k in range(400)]
+    docs = spark.createDataFrame([(1000, "four one three two"), *rows], "doc_id long, text string")
+    first = docs.orderBy(F.xxhash64("doc_id"), "doc_id").first().doc_id
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == first, "four four").otherwise(F.col("text")))
+    scores = [r.score / r.n_tokens for r in language_model.score_documents(docs, F.lit(True)).collect() if r.n_tokens > 100]
+    # Four equally frequent words in a fixed order: without it, each costs log10(4) = 0.6.
+    assert np.mean(scores) > -0.3

@@ -50,20 +50,30 @@ def gradients(net: Network, symbols: np.ndarray, targets: np.ndarray, state: np.
     size = before.shape[1]
     slope = Network(*(np.zeros_like(p) for p in net[:2]), np.tensordot(states, error, ([0, 1], [0, 1])), error.sum(axis=(0, 1)))
     down = error @ net.output.T
-    later = np.zeros_like(before)
+    later, fed = np.zeros_like(before), np.empty((*symbols.shape, 3 * size), before.dtype)
     for t in range(len(symbols) - 1, -1, -1):
         old, _, keep, reset, fresh, carried = steps[t]
         here = down[t] + later
         into = here * (1 - keep) * (1 - fresh**2)
         gates = np.hstack([here * (old - fresh) * keep * (1 - keep), into * carried * reset * (1 - reset)])
-        np.add.at(slope.inputs, symbols[t], np.hstack([gates, into]))
+        fed[t] = np.hstack([gates, into])
         back = np.hstack([gates, into * reset])
         slope.recurrent[:] += old.T @ back
         later = here * keep + back @ net.recurrent.T
-    assert size * 3 == slope.inputs.shape[1]
+    order = np.argsort(symbols, axis=None, kind="stable")
+    found, first = np.unique(symbols.ravel()[order], return_index=True)
+    slope.inputs[found] = np.add.reduceat(fed.reshape(-1, 3 * size)[order], first, axis=0)
     return loss, slope, state
 
 
+def _descend(net: Network, slope: Network, first: list[np.ndarray], second: list[np.ndarray], turn: int, rate: float) -> None:
+    """One step against the gradients, scaled by their running means and squares."""
+    for p, g, m, v in zip(net, slope, first, second, strict=True):
+        m += 0.1 * (g - m)
+        v += 0.01 * (g * g - v)
+        p -= rate * (m / (1 - 0.9**turn)) / (np.sqrt(v / (1 - 0.99**turn)) + 1e-6)
+
+
 def train(stream: np.ndarray, classes: int, size: int = 24, lanes: int = 64, window: int = 32, updates: int = 1200, seed: int = 0) -> Network:
     """Fit to one long sequence, cut into lanes that are read window by window with their state kept."""
     rng = np.random.default_rng(seed)
@@ -83,10 +93,28 @@ def train(stream: np.ndarray, classes: int, size: int = 24, lanes: int = 64, win
         _, slope, state = gradients(net, rows[at : at + window], rows[at + 1 : at + window + 1], state)
         at += window
         rate = 0.01 * min(1.0, 2 * (1 - turn / (updates + 1)))
-        for p, g, m, v in zip(net, slope, first, second, strict=True):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            p -= rate * (m / (1 - 0.9**turn)) / (np.sqrt(v / (1 - 0.99**turn)) + 1e-6)
+        _descend(net, slope, first, second, turn, rate)
+    return net
+
+
+def refine(net: Network, stream: np.ndarray, rate: float, lanes: int = 128, window: int = 32) -> Network:
+    """Go on training with every step of one long sequence, read once; ``net`` itself is left as it is."""
+    net = Network(*(p.copy() for p in net))
+    steps = len(stream) - 1
+    if steps < 1:
+        return net
+    # Short sequences get fewer lanes, so that there are enough updates.
+    lanes = max(1, min(lanes, steps // (64 * window)))
+    length = -(-steps // lanes)
+    # Each lane ends with the symbol that the next one starts with; the last lane is filled up with zeros.
+    padded = np.concatenate([stream, np.zeros(lanes * length - steps, stream.dtype)])
+    rows = padded[np.arange(length + 1)[:, None] + length * np.arange(lanes)]
+    first, second = [np.zeros_like(p) for p in net], [np.zeros_like(p) for p in net]
+    state = np.zeros((lanes, net.recurrent.shape[0]), net.recurrent.dtype)
+    for turn, at in enumerate(range(0, length, window), 1):
+        end = min(at + window, length)
+        _, slope, state = gradients(net, rows[at:end], rows[at + 1 : end + 1], state)
+        _descend(net, slope, first, second, turn, rate)
     return net
 
 

@@ -3,8 +3,11 @@
 Every word of the training documents is counted. Frequent words are classes of
 their own, the others share classes by frequency. A word's probability is that
 of its class, from a gated recurrent network that reads the document from start
-to end, times its share within the class, from the counts. Only the network is
-fitted on a bounded sample, of ``SAMPLE_DOCUMENTS`` training documents.
+to end, times its share within the class, from the counts.
+
+The network starts from a short training on ``START_DOCUMENTS`` documents. Then
+it reads every training document, in ``ROUNDS`` rounds: tasks train copies of it
+on their own documents, and the next round starts from the mean of the copies.
 
 The vocabulary is never sent around whole: documents are dealt to blocks, and a
 block gets the counts of the words that it has.
@@ -16,7 +19,7 @@ counts as empty and has just that token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +28,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.documents import read_corpus_table, stored
-from wardcast.llm.gated_network import Network, sequence_scores, train
+from wardcast.llm.gated_network import Network, refine, sequence_scores, train
 from wardcast.llm.packed import text_chunks, word_hashes
 from wardcast.llm.toxicity import fold_of
 
 BLOCK_DOCUMENTS = 6000
-SAMPLE_DOCUMENTS = 3000
+START_DOCUMENTS = 3000
+ROUNDS = 8
+COPIES = 256
+ROUND_RATE = 0.004
+SCORED_AT_ONCE = 2000
 OWN_CLASSES = 96
 SHARED_CLASSES = 24
 END, RARE = 0, 1
@@ -103,22 +110,41 @@ def _vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
     return Vocabulary(single, bounds, mass, documents, int(tokens.sum()) + documents, int(words.sum()) + bool(documents), once)
 
 
-def _fit_network(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> Network:
-    sample = docs.where("train = 1").orderBy(F.xxhash64("id")).limit(SAMPLE_DOCUMENTS).select("text").toArrow()
-    texts = []
-    for column in sample.column(0).chunks:
-        for chunk in text_chunks(column):
-            hashes, words = word_hashes(chunk)
-            texts += np.split(hashes, words.first[1:-1])
-    distinct = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]))
-    asked = docs.sparkSession.createDataFrame(pa.table({"word": distinct.view(np.int64)}))
-    known = counts.join(asked, "word").toPandas()
-    order = np.argsort(known["word"].to_numpy(np.int64).view(np.uint64))
-    table, seen = known["word"].to_numpy(np.int64).view(np.uint64)[order], known["seen"].to_numpy(np.int64)[order]
-    stream = [np.zeros(1, np.int64)]
-    for words in texts:
-        stream += [vocabulary.classes(words, seen[np.searchsorted(table, words)]), np.zeros(1, np.int64)]
-    return train(np.concatenate(stream), len(vocabulary.mass))
+def _sequences(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint8).astype(np.int64) for x in column.to_pylist()]
+
+
+def _stream(column: pa.Array) -> np.ndarray:
+    """All sequences of classes as one, with an end around each."""
+    end = np.full(1, END)
+    return np.concatenate([end, *(part for s in _sequences(column) for part in (s, end))])
+
+
+def _learner(net: Network, rate: float) -> Callable[[pa.Table], pa.Table]:
+    """Trains a copy of ``net`` on a group's sequences; returns its weights and how many steps they come from."""
+
+    def learn(rows: pa.Table) -> pa.Table:
+        stream = _stream(rows.sort_by([("id", "ascending"), ("classes", "ascending")])["classes"])
+        weights = np.concatenate([p.ravel() for p in refine(net, stream, rate)]).astype(np.float32)
+        return pa.table({"copy": rows["copy"][:1], "steps": [len(stream) - 1], "weights": pa.array([weights.tobytes()], pa.binary())})
+
+    return learn
+
+
+def _fit_network(encoded: DataFrame, classes: int) -> Network:
+    """Train on all sequences of ``encoded`` (block, id, classes)."""
+    start = encoded.orderBy(F.xxhash64("id"), "id").limit(START_DOCUMENTS).select("classes").toArrow()
+    net = train(_stream(start.column(0)), classes)
+    dealt = encoded.select(F.pmod("block", F.lit(COPIES)).alias("copy"), F.pmod(F.xxhash64("id", F.lit("round")), F.lit(ROUNDS)).alias("round"), "id", "classes")
+    for k in range(ROUNDS):
+        learn = _learner(net, ROUND_RATE * (1 - k / ROUNDS))
+        copies = dealt.where(F.col("round") == k).groupBy("copy").applyInArrow(learn, "copy long, steps long, weights binary").toArrow().sort_by("copy")
+        if len(copies):
+            weights = np.stack([np.frombuffer(w, np.float32) for w in copies["weights"].to_pylist()])
+            mean = np.average(weights, axis=0, weights=copies["steps"].to_numpy()).astype(np.float32)
+            parts = np.split(mean, np.cumsum([p.size for p in net])[:-1])
+            net = Network(*(part.reshape(p.shape) for part, p in zip(parts, net, strict=True)))
+    return net
 
 
 def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -137,7 +163,6 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
     words = stored(_words(texts), "block-words")
     counts = stored(words.groupBy("word").agg(F.sum("seen").alias("seen")), "word-counts")
     vocabulary = _vocabulary(counts, texts.where("train = 1").count())
-    network = _fit_network(texts, counts, vocabulary)
     answers = (
         words.select("block", "word").distinct().join(counts.where("seen > 0"), "word")
         .groupBy("block").agg(F.collect_list(F.struct("word", "seen")).alias("words"))
@@ -145,7 +170,7 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
     )
     total, distinct, ends = vocabulary.tokens, vocabulary.distinct, vocabulary.documents
 
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+    def encode(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.combine_chunks()
         table = np.zeros(0, np.uint64)
         if len(right):
@@ -166,20 +191,33 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
             sequences += np.split(classes, words.first[1:-1])
         sums = np.concatenate(rows)
         n = np.array([len(s) for s in sequences], dtype=np.int64)
-        model = sequence_scores(network, sequences, END) + sums[:, 2]
         return pa.table(
             {
+                "block": left["block"],
                 "id": left["id"],
+                "train": left["train"],
                 "n_tokens": n + 1,
                 "n_known": sums[:, 0].astype(np.int64) + (ends > 0),
                 "train_tokens": np.full(len(n), total),
                 "base_score": sums[:, 1] + np.log10((ends + 1) / (total + distinct + 1)),
-                "score": model / np.log(10),
+                "share": sums[:, 2],
+                "classes": pa.array([s.astype(np.uint8).tobytes() for s in sequences], pa.binary()),
             }
         )
 
-    schema = "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = texts.select("block", "id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    counted = "id long, n_tokens long, n_known long, train_tokens long, base_score double"
+    schema = f"block long, train int, {counted}, share double, classes binary"
+    encoded = stored(texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(encode, schema), "word-classes")
+    network = _fit_network(encoded.where("train = 1"), len(vocabulary.mass))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), SCORED_AT_ONCE):
+                part = batch.slice(first, SCORED_AT_ONCE)
+                model = sequence_scores(network, _sequences(part.column(6)), END) + part.column(5).to_numpy()
+                yield pa.RecordBatch.from_arrays([*part.columns[:5], pa.array(model / np.log(10))], [*part.schema.names[:5], "score"])
+
+    scored = encoded.select("id", "n_tokens", "n_known", "train_tokens", "base_score", "share", "classes").mapInArrow(score, f"{counted}, score double")
     return scored.withColumnRenamed("id", id_column)
 
 
