@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.runtime import new_work_dir
+from wardcast.runtime import new_work_dir, ship_library_code
+
+ship_library_code()
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
