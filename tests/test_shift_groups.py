@@ -74,7 +74,8 @@ def test_surges_and_lulls_of_one_weekday(spark):
     assert found == {("A", mondays[7]): (40, 11.0, 7.0, 15.0, "surge"), ("A", mondays[8]): (0, 11.0, 7.0, 15.0, "lull")}
 
 
-def test_rosters_leave_out_only_the_dropped_months(spark):
+def test_rosters_start_after_the_dropped_months(spark):
     days = [dt.date(2020, 3, 2), dt.date(2020, 12, 31), dt.date(2021, 1, 1), dt.date(2021, 4, 30), dt.date(2021, 5, 1)]
     summary = spark.createDataFrame([("A", d, "Día", 5) for d in days], "hospital string, visit_date date, shift string, patients long")
-    assert {r.visit_date for r in roster_rows(summary).collect()} == {days[0], days[1], days[4]}
+    assert [r.visit_date for r in roster_rows(summary).collect()] == [days[4]]
+    assert [r.shifts for r in demand_profile(summary).collect()] == [1]

@@ -23,9 +23,11 @@ def weekday_name(date: Column) -> Column:
 
 
 def roster_rows(summary: DataFrame) -> DataFrame:
-    """Shifts outside the period that cleaning drops, whose missing visits would look like quiet shifts."""
-    first, last = (F.lit(day).cast("date") for day in labels.EXCLUDED_PERIOD)
-    kept = summary.filter(~F.col("visit_date").between(first, last))
+    """Shifts after the period that cleaning drops, whose missing visits would look like quiet shifts.
+
+    The thin tail of visits before that period is left out as well.
+    """
+    kept = summary.filter(F.col("visit_date") > F.lit(labels.EXCLUDED_PERIOD[1]).cast("date"))
     return kept.select("hospital", "visit_date", "shift", "patients", weekday_name(F.col("visit_date")).alias("weekday"))
 
 

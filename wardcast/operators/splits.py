@@ -60,17 +60,21 @@ def eligible_series(summary: DataFrame, min_rows: int = MIN_ROWS, months: int =
 
 
 def holdout_split(
-    summary: DataFrame, min_rows: int = MIN_ROWS, months: int = HOLDOUT_MONTHS, by: str = SERIES_KEY
+    summary: DataFrame,
+    min_rows: int = MIN_ROWS,
+    months: int = HOLDOUT_MONTHS,
+    by: str | list[str] = SERIES_KEY,
+    chronological: bool = False,
 ) -> DataFrame:
     """Modelling rows of eligible series with ``side`` ('train'/'test'), ``position`` and ``cutoff``.
 
     ``position`` is the 0-based place in series order. Series are formed by
-    ``by`` (the hospital by default); with ``min_rows=0`` every series with
+    ``by`` (the hospital by default, or several columns); with ``min_rows=0`` every series with
     both sides non-empty takes part.
     """
     rows = modelling_rows(summary)
     w = Window.partitionBy(by)
-    ordered = w.orderBy(*series_order())
+    ordered = w.orderBy(*series_order(chronological))
     labelled = rows.withColumns(
         {
             "cutoff": F.add_months(F.max("visit_date").over(w), -months),
@@ -89,7 +93,7 @@ def holdout_split(
     ).drop("_n", "_n_train", "_n_test")
 
 
-def time_series_folds(split: DataFrame, n_splits: int = 3, by: str = SERIES_KEY) -> DataFrame:
+def time_series_folds(split: DataFrame, n_splits: int = 3, by: str | list[str] = SERIES_KEY) -> DataFrame:
     """Expanding folds over the training rows of each series.
 
     With n training rows and ``t = n // (n_splits + 1)``, fold ``i`` tests
