@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardcast.operators import weather
 from wardcast.plans.visits import clean_visits
+from wardcast.runtime import new_work_dir
 from wardcast.sources.tables import Inputs
 
 
@@ -22,19 +23,30 @@ def nearest_station(spark: SparkSession, base: str) -> DataFrame:
     return weather.nearest_station(sites, Inputs(spark, base).weather_stations)
 
 
+def _with_rain(spark: SparkSession, base: str, **options) -> DataFrame:
+    inputs = Inputs(spark, base)
+    sites = weather.hospital_positions(inputs.hospital_sites, inputs.site_fallbacks)
+    return weather.visits_with_rain(clean_visits(spark, base), sites, inputs.weather_stations, inputs.rain_hourly, **options)
+
+
 def visits_with_rain(spark: SparkSession, base: str) -> DataFrame:
     """Rain summed over 8 hourly probes before 00:00 of each clean visit's date."""
-    inputs = Inputs(spark, base)
-    out = weather.visits_with_rain(clean_visits(spark, base), inputs.weather_stations, inputs.rain_hourly)
-    return out.select("visit_id", "station_id", F.col("rain").alias("rain_8h"))
+    return _with_rain(spark, base).select("visit_id", "station_id", F.col("rain").alias("rain_8h"))
+
+
+def checked_visits_with_rain(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """``visits_with_rain`` as a written table; the job fails if it lost or repeated a clean visit."""
+    path = path or new_work_dir(spark, "visits-with-rain")
+    table = visits_with_rain(spark, base)
+    table.write.parquet(path)
+    written = spark.read.schema(table.schema).parquet(path)
+    weather.reconcile_row_count(clean_visits(spark, base), written).collect()
+    return written
 
 
 def rain_at_visit_time(spark: SparkSession, base: str) -> DataFrame:
     """Rain over the 8 hours before each visit's own timestamp, readings within 1 hour only."""
-    inputs = Inputs(spark, base)
-    out = weather.visits_with_rain(
-        clean_visits(spark, base), inputs.weather_stations, inputs.rain_hourly, anchor="timestamp", tolerance_hours=1
-    )
+    out = _with_rain(spark, base, anchor="timestamp", tolerance_hours=1)
     return out.select("visit_id", "station_id", "matched", F.col("rain").alias("rain_8h"))
 
 
