@@ -23,6 +23,17 @@ def forecast_errors(predictions: DataFrame, by=("model", "hospital")) -> DataFra
     )
 
 
+def errors_with_total(predictions: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """MAE and MSE of several predictions per hospital, and over all of them where ``scope`` is 'all'.
+
+    ``columns`` maps each column of predictions to the suffix of its errors.
+    """
+    error = {name: F.col("actual") - F.col(column) for column, name in columns.items()}
+    measures = [m for name, e in error.items() for m in (F.avg(F.abs(e)).alias(f"mae{name}"), F.avg(e * e).alias(f"mse{name}"))]
+    scope = F.when(F.grouping("hospital") == 1, "all").otherwise("hospital").alias("scope")
+    return predictions.rollup("hospital").agg(scope, F.count(F.lit(1)).alias("n"), *measures)
+
+
 def actual_vs_predicted(predictions: DataFrame) -> DataFrame:
     """Prediction rows on a time axis with their error and 1-based order per model and hospital."""
     w = Window.partitionBy("model", "hospital").orderBy("visit_date", "shift")
