@@ -76,9 +76,16 @@ def shift_timeline(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def forecast_mean_baseline(spark: SparkSession, base: str) -> DataFrame:
-    """Holdout predictions equal to each hospital's training mean."""
-    return forecast.mean_baseline(splits.holdout_split(build_shift_summary(spark, base)))
+def forecast_mean_baseline(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
+    """Holdout predictions equal to each hospital's training mean.
+
+    Also writes each hospital's errors, or why it was skipped.
+    """
+    summary = modelling_summary(spark, base)
+    predictions = forecast.mean_baseline(splits.holdout_split(summary))
+    errors = metrics.forecast_errors(predictions, by=("hospital",)).withColumn("status", F.lit("ok"))
+    publish_report(errors.unionByName(skipped_series(summary), allowMissingColumns=True), "mean", report_path)
+    return predictions
 
 
 def _tuned(spark: SparkSession, base: str, model: str, report_path: str | None) -> DataFrame:
@@ -128,9 +135,15 @@ def forecast_arima(spark: SparkSession, base: str, report_path: str | None = Non
     return forecast.predictions_of(outcomes)
 
 
-def backtest_arima(spark: SparkSession, base: str) -> DataFrame:
-    """ARIMA(2,1,2) refitted on three expanding folds per hospital, with fold MAE."""
-    return forecast.arima_backtest(splits.holdout_split(modelling_summary(spark, base)))
+def backtest_arima(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
+    """ARIMA(2,1,2) refitted on three expanding folds per hospital, with fold MAE.
+
+    Also writes each hospital's mean over the folds that did not fail.
+    """
+    folds = cut_lineage(forecast.arima_backtest(splits.holdout_split(modelling_summary(spark, base))))
+    means = folds.groupBy("hospital").agg(F.avg("mae").alias("mean_mae"), F.count("mae").alias("folds"))
+    publish_report(means, "arima-backtest", report_path)
+    return folds
 
 
 def grid_search_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -174,7 +187,9 @@ def all_predictions(summary: DataFrame, path: str | None = None) -> DataFrame:
     for model, (predictions, report) in zip(TUNED_MODELS, tuned, strict=True):
         parts[model] = predictions
         publish_report(report, model, None)
-    parts["arima"] = forecast.predictions_of(forecast.arima_forecast(split))
+    arima = cut_lineage(forecast.arima_forecast(split))
+    publish_report(forecast.series_report(arima).unionByName(skipped_series(summary), allowMissingColumns=True), "arima", None)
+    parts["arima"] = forecast.predictions_of(arima)
     tagged = [p.select(F.lit(model).alias("model"), *KEY, "actual", "predicted") for model, p in parts.items()]
     path = path or new_work_dir(spark, "predictions")
     reduce(DataFrame.unionByName, tagged).write.parquet(path)

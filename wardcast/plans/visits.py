@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.operators import clean, enrich, rosters, summaries, windows
+from wardcast.runtime import new_work_dir
 from wardcast.sources.tables import Inputs, RAW_TEXT_COLUMNS
 
 ENRICHED_REPORT_COLUMNS = [
@@ -38,9 +39,12 @@ def clean_visits(spark: SparkSession, base: str) -> DataFrame:
     return clean.filter_valid_visits(visit_features(spark, base))
 
 
-def rejected_visits(spark: SparkSession, base: str) -> DataFrame:
-    """Typed visits the cleaning drops, with the rules each one failed."""
-    return clean.rejected_visits(visit_features(spark, base))
+def rejected_visits(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Typed visits the cleaning drops, with the rules each one failed, as a written quarantine table."""
+    rejected = clean.rejected_visits(visit_features(spark, base))
+    path = path or new_work_dir(spark, "rejected-visits")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def attach_coordinates(spark: SparkSession, base: str) -> DataFrame:
