@@ -81,12 +81,16 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 class RollingHash:
-    """Hashes of any byte ranges of one array, from prefix sums modulo 2**64."""
+    """Hashes of any ranges of one array, from prefix sums modulo 2**64.
+
+    The array holds bytes, or 64-bit hashes of longer symbols such as words.
+    """
 
     def __init__(self, data: np.ndarray):
         self._down = _powers(pow(_MULTIPLIER, -1, 1 << 64), len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_CODES[data] * _powers(_MULTIPLIER, len(data)), out=self._sums[1:])
+        codes = BYTE_CODES[data] if data.dtype == np.uint8 else data
+        np.cumsum(codes * _powers(_MULTIPLIER, len(data)), out=self._sums[1:])
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
