@@ -51,6 +51,13 @@ def test_all_rows_are_placed_once(rows):
     assert mix_sources(rows.limit(0)).count() == 0
 
 
+def test_blocks_grow_with_the_corpus(rows, monkeypatch):
+    monkeypatch.setattr("wardcast.llm.mixing.PLANNED_BLOCKS", 50)
+    got = mix_sources(rows, block_rows=4).collect()
+    assert len({r.mix_.position for r in got}) == len(got)
+    assert len({r.mix_.slot for r in got}) <= 50 + 9
+
+
 def test_order_follows_the_weights(rows):
     got = [r.source for r in in_mixed_order(rows.where("source is not null"), {"hot": 3.0}).collect()]
     start = Counter(got[:640])

@@ -7,7 +7,10 @@ less than one block away from its share at any slot.
 
 Weights are used as they are, without rounding, so no error adds up over a long
 corpus. When a source runs out, the others go on with their weights scaled up,
-so no row is dropped or repeated. The driver keeps one number for each block.
+so no row is dropped or repeated. The driver places the blocks, of which there
+are at most about ``PLANNED_BLOCKS``: in a corpus with more rows than so many
+blocks of ``BLOCK_ROWS`` hold, all blocks are longer. Planning and the table of
+slots that goes to the executors therefore stay small at any size.
 
 The ``MAX_SOURCES`` largest sources are scheduled one by one. The rest share one
 schedule entry that weighs as much as all of them, and within it their rows are
@@ -30,7 +33,8 @@ from wardcast.llm.documents import read_corpus_table
 
 BLOCK_ROWS = 64
 STRETCH_BLOCKS = 1000
-MAX_SOURCES = 200
+PLANNED_BLOCKS = 1_000_000
+MAX_SOURCES = 2_000
 RANK_GROUP_ROWS = 20_000
 # A source of weight 0 counts as this, which puts it behind the others.
 LEAST_WEIGHT = 1e-9
@@ -133,6 +137,7 @@ def mix_sources(
     if whole["sources"] > len(named):
         rows[pooled] = total - sum(named.values())
         targets[pooled] = whole["target"] - sum(targets.values())
+    block_rows = max(block_rows, -(-total // PLANNED_BLOCKS))
     plan = plan_mix({s: -(-n // block_rows) for s, n in rows.items()}, targets)
 
     stretches = spark.createDataFrame(plan, "source string, first_block long, slots array<long>").select(F.struct("*").alias("plan"))
