@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -175,25 +176,111 @@ def grid_search_scores(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def all_predictions(summary: DataFrame, path: str | None = None) -> DataFrame:
-    """Holdout predictions of every model, tagged by model name, written as one table and read back.
+def run_models(summary: DataFrame, path: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Holdout predictions of every model, tagged by model name, and one report per model.
 
-    The searches are submitted together, so no core waits for the last series of one model.
+    The predictions are written as one table and read back. The searches are
+    submitted together, so no core waits for the last series of one model.
     """
     spark, split = summary.sparkSession, splits.holdout_split(summary)
     parts = {"mean": forecast.mean_baseline(split)}
+    reports = {"mean": metrics.forecast_errors(parts["mean"], by=("hospital",)).withColumn("status", F.lit("ok"))}
     with ThreadPoolExecutor(len(TUNED_MODELS)) as pool:
         tuned = list(pool.map(lambda model: forecast.tuned_forecast(split, model), TUNED_MODELS))
     for model, (predictions, report) in zip(TUNED_MODELS, tuned, strict=True):
-        parts[model] = predictions
-        publish_report(report, model, None)
+        parts[model], reports[model] = predictions, report
     arima = cut_lineage(forecast.arima_forecast(split))
-    publish_report(forecast.series_report(arima).unionByName(skipped_series(summary), allowMissingColumns=True), "arima", None)
-    parts["arima"] = forecast.predictions_of(arima)
+    parts["arima"], reports["arima"] = forecast.predictions_of(arima), forecast.series_report(arima)
     tagged = [p.select(F.lit(model).alias("model"), *KEY, "actual", "predicted") for model, p in parts.items()]
     path = path or new_work_dir(spark, "predictions")
     reduce(DataFrame.unionByName, tagged).write.parquet(path)
-    return spark.read.schema(tagged[0].schema).parquet(path)
+    return spark.read.schema(tagged[0].schema).parquet(path), reports
+
+
+def all_predictions(summary: DataFrame, path: str | None = None) -> DataFrame:
+    """Holdout predictions of every model as one table; also writes each model's report."""
+    predictions, reports = run_models(summary, path)
+    skipped = skipped_series(summary)
+    for model, report in reports.items():
+        publish_report(report.unionByName(skipped, allowMissingColumns=True), model, None)
+    return predictions
+
+
+PARAMETERS = {"trees": "int", "learning_rate": "double", "max_depth": "int", "min_split": "int", "min_leaf": "int", "l2": "double"}
+
+
+def _parameter_columns(params: F.Column) -> list[F.Column]:
+    """A candidate's settings from its JSON text; boosting iterations count as trees."""
+    found = F.from_json(params, "n_trees int, n_iter int, " + ", ".join(f"{name} {kind}" for name, kind in PARAMETERS.items()))
+    trees = F.coalesce(found["n_trees"], found["n_iter"]).alias("trees")
+    return [trees, *(found[name].alias(name) for name in PARAMETERS if name != "trees")]
+
+
+def forecast_run_report(spark: SparkSession, base: str, predictions_path: str | None = None, report_path: str | None = None) -> DataFrame:
+    """Run every model for every hospital and tell how each run went.
+
+    One row per model and hospital: whether it ran and if not, why; the chosen
+    parameters, their validation score, and the errors on the held-out rows.
+    Predictions and report are written as tables.
+    """
+    summary = modelling_summary(spark, base)
+    split = splits.holdout_split(summary)
+    _, reports = run_models(summary, predictions_path)
+    folds = forecast.arima_backtest(split).groupBy("hospital").agg(F.avg("mae").alias("cv_score"))
+    reports["arima"] = reports["arima"].join(folds, "hospital", "left")
+    columns = "hospital string, params string, cv_score double, mae double, mse double, status string, model string"
+    runs = spark.createDataFrame([], columns)
+    for model, report in reports.items():
+        known = [c for c in runs.columns if c in report.columns]
+        runs = runs.unionByName(report.select(*known, F.lit(model).alias("model")), allowMissingColumns=True)
+    hospitals = splits.eligible_series(summary).withColumn("model", F.explode(F.array(*map(F.lit, metrics.MODEL_ORDER))))
+    ran = F.col("eligible") & F.coalesce(F.col("status") == "ok", F.lit(False))
+    why = F.when(F.col("n_rows") < splits.MIN_ROWS, "few_rows").otherwise("empty_side")
+    failure = F.coalesce(F.regexp_replace("status", "^failed: ", ""), F.lit("no forecast"))
+    report = hospitals.join(runs, ["hospital", "model"], "left").select(
+        "model",
+        "hospital",
+        F.col("n_train").cast("long").alias("n_train"),
+        F.col("n_test").cast("long").alias("n_test"),
+        F.when(~F.col("eligible"), "skipped").when(ran, "ok").otherwise("failed").alias("status"),
+        F.when(~F.col("eligible"), why).when(~ran, failure).alias("reason"),
+        *_parameter_columns(F.when(ran, F.col("params"))),
+        *(F.when(ran, F.col(c)).alias(c) for c in ("cv_score", "mae", "mse")),
+    )
+    path = report_path or new_work_dir(spark, "run-report")
+    report.write.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def grid_search_scores_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Fold scores of every candidate of the forest and both boosting grids per hospital, and the chosen ones.
+
+    The score is the mean squared error for gradient boosting and the mean
+    absolute error for the others. A failed fit has no scores.
+    """
+    split = splits.holdout_split(modelling_summary(spark, base))
+    tables = []
+    for model in ("forest", "gbt", "hist_gbt"):
+        metric = forecast.CHOICE_METRIC[model]
+        scores = cut_lineage(forecast.grid_scores(split, model))
+        folds = [F.max(F.when(F.col("fold") == i, F.col(metric))).alias(f"fold_score_{i}") for i in range(3)]
+        wide = scores.groupBy("hospital", "candidate").agg(*folds)
+        chosen = forecast.choose_candidates(scores, metric).select("hospital", F.col("candidate").alias("_chosen"))
+        grid = spark.createDataFrame([(i, json.dumps(c)) for i, c in enumerate(forecast.GRIDS[model])], "candidate int, params string")
+        tables.append(
+            wide.join(F.broadcast(grid), "candidate")
+            .join(chosen, "hospital", "left")
+            .select(
+                "hospital",
+                F.lit(model).alias("model"),
+                (F.col("candidate") + 1).alias("candidate"),
+                *_parameter_columns(F.col("params")),
+                *(f"fold_score_{i}" for i in range(3)),
+                ((F.col("fold_score_0") + F.col("fold_score_1") + F.col("fold_score_2")) / 3).alias("mean_score"),
+                F.coalesce(F.col("candidate") == F.col("_chosen"), F.lit(False)).alias("chosen"),
+            )
+        )
+    return reduce(DataFrame.unionByName, tables)
 
 
 def forecast_errors(spark: SparkSession, base: str) -> DataFrame:
