@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from wardcast import labels
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+# Year 0 is not a date.
+ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DMY_DATE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 HH_MM = r"^[0-9]{2}:[0-9]{2}\z"
+TIME_OF_DAY = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def parse_visit_date(c: Column) -> Column:
@@ -19,16 +21,10 @@ def parse_visit_date(c: Column) -> Column:
 
     A ``dd/MM/yyyy`` text is rearranged to ``yyyy-MM-dd`` and both go through
     Spark's built-in date cast, which rejects impossible days (``2022-02-30``)
-    and is much cheaper per row than a pattern-based parser. Year 0 is not a
-    date.
+    and is much cheaper per row than a pattern-based parser.
     """
-    iso = F.when(c.rlike(ISO_DATE), c)
-    dmy = F.when(
-        c.rlike(DMY_DATE),
-        F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2)),
-    )
-    text = F.coalesce(iso, dmy)
-    return F.when(F.substring(text, 1, 4) != "0000", text.try_cast("date"))
+    turned = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2))
+    return F.when(c.rlike(ISO_DATE), c).when(c.rlike(DMY_DATE), turned).try_cast("date")
 
 
 def repair_time(c: Column) -> Column:
@@ -37,10 +33,7 @@ def repair_time(c: Column) -> Column:
     A missing or malformed time becomes midnight; a well-formed time whose hour
     exceeds 23 or whose minute exceeds 59 becomes null.
     """
-    shaped = F.when(c.rlike(HH_MM), c).otherwise(F.lit("00:00"))
-    hh = F.substring(shaped, 1, 2).cast("int")
-    mm = F.substring(shaped, 4, 2).cast("int")
-    return F.when((hh <= 23) & (mm <= 59), shaped)
+    return F.when(c.rlike(TIME_OF_DAY), c).when(c.rlike(HH_MM), F.lit(None)).otherwise(F.lit("00:00"))
 
 
 def visit_timestamp(date_col: Column, time_col: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -86,7 +87,7 @@ def calendar_parts(typed: DataFrame) -> DataFrame:
             "year": F.year(d),
             "month": F.month(d),
             "day": F.dayofmonth(d),
-            "year_month": F.date_format(ts, "yyyy-MM"),
+            "year_month": F.when(ts.isNotNull(), F.substring(d.cast("string"), 1, 7)),
         }
     )
     hs, hc = cyclical(F.col("hour"), 24)
@@ -126,9 +127,18 @@ def visit_features(
     return located.select(*VISIT_FEATURE_COLUMNS, *extra)
 
 
+def _within(value: Column, low: float, high: float) -> Column:
+    """Whether ``value`` lies between two numbers, naming it only once.
+
+    Filters on typed visits run on the raw text columns, where every mention of
+    a typed column parses its text again.
+    """
+    return F.abs(2 * value - (low + high)) <= high - low
+
+
 def _in_excluded_period(d: Column) -> Column:
-    lo, hi = labels.EXCLUDED_PERIOD
-    return d.between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+    first, last = (datetime.date.fromisoformat(day) for day in labels.EXCLUDED_PERIOD)
+    return _within(F.datediff(d, F.lit(first)), 0, (last - first).days)
 
 
 def rule_failures(visits: DataFrame) -> Column:
@@ -152,7 +162,7 @@ def valid_visit(visits: DataFrame | None = None) -> Column:
     A null date passes the period rule.
     """
     return (
-        F.col("age").between(labels.AGE_MIN, labels.AGE_MAX)
+        _within(F.col("age"), labels.AGE_MIN, labels.AGE_MAX)
         & F.col("triage_level").isNotNull()
         & ~F.coalesce(_in_excluded_period(F.col("visit_date")), F.lit(False))
     )
