@@ -1,6 +1,7 @@
 """Exact deduplication against plain grouping, in Python and in SQL."""
 
 from collections import defaultdict
+from hashlib import sha256
 from importlib import resources
 
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import compare, duck_connection
+from wardcast.llm import exact_copies as exact_copies_module
 from wardcast.llm.exact_copies import RadixTrie, drop_exact_copies, exact_copies, exact_copies_report
 
 
@@ -22,6 +24,16 @@ def test_trie_equals_dictionary(rows, keep):
     assert {t: (o, n) for t, o, n in trie.texts()} == expected
 
 
+@pytest.mark.parametrize("limit", [0, 40, 1 << 20])
+def test_tries_of_one_prefix_are_shared_and_written_out_when_large(monkeypatch, limit):
+    monkeypatch.setattr(exact_copies_module, "PREFIX_BYTES", 0)
+    monkeypatch.setattr(exact_copies_module, "TRIE_BYTES", limit)
+    texts = [f"text {k % 60:02}".encode() for k in range(150)]
+    rows = sorted((len(t), sha256(t).digest(), t, k, 1) for k, t in enumerate(texts))
+    found = {text: (owner, copies) for _, digest, text, owner, copies in exact_copies_module._fold(rows, "largest") if digest == sha256(text).digest()}
+    assert found == {t: (max(k for k, x in enumerate(texts) if x == t), texts.count(t)) for t in texts}
+
+
 @pytest.fixture(scope="module")
 def odd_rows(spark):
     rows = [(1, "Ab", 1), (2, "aB", 2), (3, None, 3), (4, "", 4), (5, "É", 5), (6, "é", 6), (7, "x" * 200_000, 7), (8, "X" * 200_000, 8), (2, "aB", 2), (None, "ab", 9)]

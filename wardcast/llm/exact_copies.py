@@ -1,11 +1,11 @@
 """Exact deduplication: byte-wise equal texts, owned by terminals of radix tries.
 
-Texts are dealt to partitions by byte length and content hash and sorted by
-them there. Each partition inserts the full byte strings into compressed radix
-tries, one per (length, hash); a terminal holds the owner's id and the number
-of copies. Equal hashes alone never make texts equal. Since the rows arrive in
-(length, hash) order, a trie is complete when the next one starts: it is
-written out and freed, so a task holds one subtree and not its partition.
+Texts are dealt to partitions by byte length and a short prefix of their content
+hash. There the full byte strings are inserted into compressed radix tries, one
+for each length and prefix; a terminal holds the owner's id and the number of
+copies. Hashes only deal and sort, they never make texts equal. Rows arrive in
+order of their hash, so when a trie has grown to ``TRIE_BYTES`` its finished
+subtrees can be written out and freed before the next text.
 
 Every scan task folds its own copies first, so a text that makes up a third of
 all rows crosses the shuffle once for each batch that holds it.
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from wardcast.llm.documents import read_corpus_table
 
 PICK = {"largest": max, "smallest": min}
+PREFIX_BYTES = 2
+TRIE_BYTES = 8 << 20
 
 
 def shared_length(a: bytes, b: bytes) -> int:
@@ -105,15 +107,22 @@ def _record(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def _fold(rows: Iterable[tuple[int, bytes, bytes, int | None, int]], keep: str) -> Iterator[tuple]:
     """Merge rows of (length, digest, text, owner, copies) that arrive in (length, digest) order."""
-    key, trie = None, None
+    key, last, trie, held = None, None, RadixTrie(keep), 0
     for n_bytes, digest, text, owner, copies in rows:
-        if (n_bytes, digest) != key:
-            if trie:
-                yield from ((*key, *found) for found in trie.texts())
-            key, trie = (n_bytes, digest), RadixTrie(keep)
+        here = (n_bytes, digest[:PREFIX_BYTES])
+        # All copies of a text follow each other, so the trie is complete whenever the digest changes.
+        if digest != last and (here != key or held >= TRIE_BYTES):
+            yield from _terminals(trie)
+            key, trie, held = here, RadixTrie(keep), 0
+        held += 0 if digest == last else n_bytes
+        last = digest
         trie.insert(text, owner, copies)
-    if trie:
-        yield from ((*key, *found) for found in trie.texts())
+    yield from _terminals(trie)
+
+
+def _terminals(trie: RadixTrie) -> Iterator[tuple]:
+    for text, owner, copies in trie.texts():
+        yield len(text), hashlib.sha256(text).digest(), text, owner, copies
 
 
 def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: str = "largest") -> DataFrame:
@@ -143,7 +152,7 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     source = docs.select(F.col(id_column).cast("long"), F.col(text_column))
     return (
         source.mapInArrow(fold_scan, "n_bytes long, digest binary, text binary, owner long, copies long")
-        .repartition("n_bytes", "digest")
+        .repartition("n_bytes", F.substring("digest", 1, PREFIX_BYTES))
         .sortWithinPartitions("n_bytes", "digest")
         .mapInArrow(fold_partition, "digest binary, owner long, copies long")
     )

@@ -25,7 +25,6 @@ from wardcast.llm.documents import read_corpus_table, stored
 from wardcast.llm.packed import LETTERS, WHITE_SPACE, Chunk, RollingHash, text_chunks, words_of
 
 LABELLED_ROWS = 20_000
-SITE_WEIGHT = 0.5
 FEATURES = ("letters", "capitals", "digits", "symbol_runs", "bars", "repeated_words", "repeated_lines", "log_bytes", "word_bytes")
 
 _CODES = np.arange(256)
@@ -87,10 +86,28 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, ridge: float = 0
     return weights
 
 
+def site_weight(evidence: np.ndarray, site_evidence: np.ndarray, quality: np.ndarray, steps: int = 30) -> float:
+    """How much of a site's evidence to add to a text's, between none and all, to fit known qualities best.
+
+    A weak pull towards one half decides where there is little to learn from.
+    """
+    weight = 0.5
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(evidence + weight * site_evidence, -30, 30)))
+        slope = site_evidence @ (p - quality) + (weight - 0.5)
+        weight = float(np.clip(weight - slope / (site_evidence**2 @ (p * (1 - p)) + 1), 0, 1))
+    return weight
+
+
+def labelled_sample(labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+    """``quality`` of up to ``labelled_rows`` documents; of several labels the lowest counts."""
+    truth = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
+    return truth.orderBy(F.xxhash64("doc_id")).limit(labelled_rows)
+
+
 def text_evidence(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
     """``docs`` (doc_id, host, path, text) with ``evidence``, the log-odds of good quality, for ``text``."""
-    truth = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
-    chosen = truth.orderBy(F.xxhash64("doc_id")).limit(labelled_rows)
+    chosen = labelled_sample(labels, labelled_rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,16 +151,20 @@ def site_quality(docs: DataFrame, labels: DataFrame, host_column: str = "source"
     totals = paths.agg(F.sum("good"), F.sum("n")).first()
     overall = float(np.clip(totals[0] / totals[1], 1e-4, 1 - 1e-4)) if totals[1] else 0.5
     weight = _strength(hosts, "raw", F.lit(overall))
-    hosts = hosts.select(F.col("host").alias("site"), ((F.col("good") + weight * overall) / (F.col("n") + weight)).alias("host_rate"))
+    host_rate = (F.col("host_good") + weight * overall) / (F.col("host_n") + weight)
+    hosts = hosts.select(F.col("host").alias("site"), F.col("n").alias("host_n"), F.col("good").alias("host_good")).withColumn("host_rate", host_rate)
     nested = paths.join(hosts, F.col("host").eqNullSafe(F.col("site"))).withColumn("raw", F.col("good") / F.col("n"))
-    weight = _strength(nested, "raw", F.col("host_rate"))
-    rates = nested.select(
-        F.col("host").alias("site"), F.col("path").alias("part"), "host_rate", ((F.col("good") + weight * F.col("host_rate")) / (F.col("n") + weight)).alias("path_rate")
-    )
+    path_weight = _strength(nested, "raw", F.col("host_rate"))
+    sites = nested.select("site", F.col("path").alias("part"), "host_n", "host_good", F.col("n").alias("path_n"), F.col("good").alias("path_good"))
+    joined = judged.join(sites, F.col("host").eqNullSafe(F.col("site")) & F.col("path").eqNullSafe(F.col("part")))
+    # A document's own evidence counts once: its site's rates are those of the other documents.
+    joined = joined.withColumn("host_rate", (F.col("host_good") - chance + weight * overall) / (F.col("host_n") - 1 + weight))
+    joined = joined.withColumn("path_rate", (F.col("path_good") - chance + path_weight * F.col("host_rate")) / (F.col("path_n") - 1 + path_weight))
     here = F.least(F.greatest("path_rate", F.lit(1e-4)), F.lit(1 - 1e-4))
-    odds = F.col("evidence") + SITE_WEIGHT * (F.log(here / (1 - here)) - float(np.log(overall / (1 - overall))))
+    joined = joined.withColumn("site_evidence", F.log(here / (1 - here)) - float(np.log(overall / (1 - overall))))
+    known = joined.join(F.broadcast(labelled_sample(labels)), "doc_id").select("evidence", "site_evidence", "quality").toPandas()
+    odds = F.col("evidence") + site_weight(*known.to_numpy(float).T) * F.col("site_evidence")
     score = 1 / (1 + F.exp(-odds))
-    joined = judged.join(rates, F.col("host").eqNullSafe(F.col("site")) & F.col("path").eqNullSafe(F.col("part")))
     return joined.select("doc_id", score.alias("score"), (score >= 0.5).alias("kept"), "host_rate", "path_rate")
 
 
