@@ -23,30 +23,37 @@ def nearest_station(spark: SparkSession, base: str) -> DataFrame:
     return weather.nearest_station(sites, Inputs(spark, base).weather_stations)
 
 
-def _with_rain(spark: SparkSession, base: str, **options) -> DataFrame:
+def placed_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Where and when each clean visit was, stored so that visits are typed once and read several times."""
+    placed = clean_visits(spark, base).select("visit_id", "visit_date", "visit_ts", "lat", "lon")
+    path = new_work_dir(spark, "placed-visits")
+    placed.write.parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)
+
+
+def _with_rain(spark: SparkSession, base: str, visits: DataFrame, **options) -> DataFrame:
     inputs = Inputs(spark, base)
     sites = weather.hospital_positions(inputs.hospital_sites, inputs.site_fallbacks)
-    return weather.visits_with_rain(clean_visits(spark, base), sites, inputs.weather_stations, inputs.rain_hourly, **options)
-
+    return weather.visits_with_rain(visits, sites, inputs.weather_stations, inputs.rain_hourly, **options)
 
-def visits_with_rain(spark: SparkSession, base: str) -> DataFrame:
-    """Rain summed over 8 hourly probes before 00:00 of each clean visit's date."""
-    return _with_rain(spark, base).select("visit_id", "station_id", F.col("rain").alias("rain_8h"))
 
+def visits_with_rain(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Rain summed over 8 hourly probes before 00:00 of each clean visit's date, as a written table.
 
-def checked_visits_with_rain(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """``visits_with_rain`` as a written table; the job fails if it lost or repeated a clean visit."""
+    The job fails if the table lost or repeated a visit.
+    """
+    visits = placed_visits(spark, base)
     path = path or new_work_dir(spark, "visits-with-rain")
-    table = visits_with_rain(spark, base)
+    table = _with_rain(spark, base, visits).select("visit_id", "station_id", F.col("rain").alias("rain_8h"))
     table.write.parquet(path)
     written = spark.read.schema(table.schema).parquet(path)
-    weather.reconcile_row_count(clean_visits(spark, base), written).collect()
+    weather.reconcile_row_count(visits, written).collect()
     return written
 
 
 def rain_at_visit_time(spark: SparkSession, base: str) -> DataFrame:
     """Rain over the 8 hours before each visit's own timestamp, readings within 1 hour only."""
-    out = _with_rain(spark, base, anchor="timestamp", tolerance_hours=1)
+    out = _with_rain(spark, base, placed_visits(spark, base), anchor="timestamp", tolerance_hours=1)
     return out.select("visit_id", "station_id", "matched", F.col("rain").alias("rain_8h"))
 
 
