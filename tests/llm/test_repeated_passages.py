@@ -21,8 +21,8 @@ def plain(texts, length):
 
 
 def plain_words(texts, words):
-    """Words inside sequences of ``words`` words that a document shares with another one."""
-    data = [(t or "").split() for t in texts]
+    """Words inside sequences of ``words`` words that a document shares with another one, A-Z being equal to a-z."""
+    data = [(t or "").encode().lower().split() for t in texts]
     owners = defaultdict(set)
     for d, w in enumerate(data):
         for i in range(len(w) - words + 1):
@@ -54,6 +54,14 @@ def test_equals_brute_force(spark):
     assert remove_repeated(docs.limit(0)).count() == 0
 
 
+def test_equals_brute_force_on_whole_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text")
+    texts = [r.text for r in sorted(docs.collect(), key=lambda r: r.doc_id)]
+    rows = sorted(remove_repeated(docs).collect(), key=lambda r: r.doc_id)
+    assert [tuple(r)[1:4] + (bytes(r.kept),) for r in rows] == plain(texts, 400)
+    assert [r.n_passage_words for r in rows] == plain_words(texts, 50)
+
+
 def test_a_passage_in_a_third_of_all_documents(spark):
     rng = random.Random(5)
     shared = " ".join(f"w{rng.randrange(999)}" for _ in range(90))

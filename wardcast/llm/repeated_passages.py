@@ -2,7 +2,8 @@
 
 Two kinds of passages are looked for: strings of ``length`` bytes that start
 anywhere else, which are removed, and sequences of ``words`` words that other
-documents have too, which are counted.
+documents have too, which are counted. Words are separated by ASCII white space,
+and their A-Z equal a-z.
 
 Every window has an anchor: among the shorter grams inside it, the one whose
 hash is smallest. Equal windows have the same anchor at the same place, so only
