@@ -24,6 +24,7 @@ _VIEW_ORDER = [
     "modelling_rows",
     "fixed_shifts",
     "roster_rows",
+    "usual_load",
 ]
 
 

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.operators import counts, quality
+from wardcast.operators import activity, counts, quality
 from wardcast.plans.visits import clean_visits, raw_visit_log, visit_features
 from wardcast.sources.tables import Inputs, RAW_TEXT_COLUMNS
 
 
+def activity_report(spark: SparkSession, base: str) -> DataFrame:
+    """Visits, triage mix, patient profile and yearly change per month and year, for every place."""
+    return activity.activity_report(clean_visits(spark, base))
+
+
 def yearly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Clean visits per calendar year."""
     return counts.yearly_counts(clean_visits(spark, base))

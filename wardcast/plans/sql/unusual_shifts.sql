@@ -1,8 +1,3 @@
-WITH usual_load AS (
-    SELECT hospital, weekday, shift,
-        quantile_cont(patients, 0.25) AS q25, quantile_cont(patients, 0.5) AS q50, quantile_cont(patients, 0.75) AS q75
-    FROM roster_rows GROUP BY hospital, weekday, shift
-)
 SELECT
     hospital, visit_date, shift, patients, q50 AS usual,
     q25 - 1.5 * (q75 - q25) AS low, q75 + 1.5 * (q75 - q25) AS high,

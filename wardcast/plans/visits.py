@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.operators import clean, enrich, rosters, summaries, windows
-from wardcast.runtime import new_work_dir
+from wardcast.runtime import cut_lineage, new_work_dir
 from wardcast.sources.tables import Inputs, RAW_TEXT_COLUMNS
 
 ENRICHED_REPORT_COLUMNS = [
@@ -100,6 +100,19 @@ def unusual_shifts(spark: SparkSession, base: str) -> DataFrame:
     return rosters.unusual_shifts(shift_summary_fixed(spark, base))
 
 
+def surge_relief(spark: SparkSession, base: str) -> DataFrame:
+    """For each surge, the nearest hospital that was no busier than usual in the same shift."""
+    inputs = Inputs(spark, base)
+    loads = rosters.with_usual_load(shift_summary_fixed(spark, base))
+    # Surges and the hospitals that may help are two selections of these rows.
+    return rosters.surge_relief(cut_lineage(enrich.attach_coordinates(loads, inputs.hospital_sites, inputs.site_fallbacks)))
+
+
+def holiday_effect(spark: SparkSession, base: str) -> DataFrame:
+    """How much busier or quieter each hospital is on and around public holidays than on ordinary days."""
+    return rosters.holiday_effect(shift_summary_fixed(spark, base), Inputs(spark, base).holiday_dates)
+
+
 def rural_share_by_shift(spark: SparkSession, base: str) -> DataFrame:
     """Per shift label, the percentage of rural visits among those with a known origin."""
     return summaries.rural_share(clean_visits(spark, base)).select("shift", "rural_visits", "known_origin", "rural_pct")
