@@ -1,13 +1,14 @@
 """Forecasts of coming shifts on made-up series with a repeated week."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.test_one_step import FIXED, SHIFTS, repeated_week, series
 from wardcast.operators.one_step import shift_rows
-from wardcast.operators.outlook import outlook
+from wardcast.operators.outlook import outlook, replays
 from wardcast.sources.versions import latest_version, read_version, write_version
 
 
@@ -41,3 +42,33 @@ def test_versions_replace_each_other(spark, tmp_path):
         write_version(spark.range(n), root)
         assert read_version(spark, root).count() == n
     assert latest_version(spark, root) == 2
+
+
+def test_past_forecasts_do_not_see_later_visits(spark):
+    start = dt.date(2021, 5, 10)
+    origins = [start + dt.timedelta(days=d) for d in (59, 149)]
+    # From day 150 on the made-up counts are 500; neither replay may know.
+    rows = series("A", 200, lambda d, k: repeated_week(d, k) if d < 150 else 500)
+    known = replays(shift_rows(spark.createDataFrame(rows, FIXED)), spark.createDataFrame([("A", o) for o in origins], "hospital string, origin date"))
+    holidays = spark.createDataFrame([], "holiday date, name string")
+    found = outlook(known, holidays, keys=["hospital", "origin"]).filter("status is null").collect()
+    assert {(r.origin, r.visit_date, r["shift"]) for r in found} == {
+        (o, o + dt.timedelta(days=d), s) for o, months_later in zip(origins, (dt.date(2021, 10, 8), dt.date(2022, 1, 6))) for d in range(1, (months_later - o).days + 1) for s in SHIFTS
+    }
+    misses = [r.predicted - repeated_week((r.visit_date - start).days, SHIFTS.index(r["shift"])) for r in found]
+    assert max(map(abs, misses)) < 20 and sum(m * m for m in misses) / len(misses) < 10
+
+
+def test_nine_in_ten_counts_fall_in_their_range(spark):
+    chance = random.Random(5)
+    hospitals, days = 10, 730
+    draws = {(h, d, k): round(chance.gauss(120 + 10 * (d % 7) + 5 * h, 5 * (k + 1))) for h in range(hospitals) for d in range(days + 95) for k in range(3)}
+    rows = [r for h in range(hospitals) for r in series(str(h), days, lambda d, k, h=h: draws[h, d, k])]
+    holidays = spark.createDataFrame([], "holiday date, name string")
+    found = outlook(shift_rows(spark.createDataFrame(rows, FIXED)), holidays).filter("status is null").collect()
+    within = {s: [] for s in SHIFTS}
+    for r in found:
+        assert 0 <= r.low <= r.middle <= r.high
+        actual = draws[int(r.hospital), (r.visit_date - dt.date(2021, 5, 10)).days, SHIFTS.index(r["shift"])]
+        within[r["shift"]].append(r.low <= actual <= r.high)
+    assert all(0.85 <= sum(w) / len(w) <= 0.95 for w in within.values()), {s: sum(w) / len(w) for s, w in within.items()}
