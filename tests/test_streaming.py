@@ -38,3 +38,10 @@ def test_ingest_and_counts_match_batch_after_restart(spark, data_root):
         .agg(F.count(F.lit(1)).alias("visits"))
     )
     assert counts.exceptAll(expected).count() == 0 and expected.exceptAll(counts).count() == 0
+
+
+def test_small_files_share_a_batch(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    Inputs(spark, base).visit_log.limit(60).repartition(5).write.parquet(f"{tmp_path}/landing")
+    streaming.shift_counts(streaming.visit_stream(spark, f"{tmp_path}/landing"), base, f"{tmp_path}/counts", f"{tmp_path}/ck")
+    assert [p.name for p in (tmp_path / "counts").glob("batch_id=*")] == ["batch_id=0"]

@@ -33,13 +33,18 @@ STREAM_VISIT_COLUMNS = [
 ]
 
 
-def visit_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw visit records from Parquet files landing in ``landing_dir``, with the declared schema."""
-    return (
-        spark.readStream.schema(VISIT_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+# Every batch costs seconds of planning and state commits, however few records it has.
+BYTES_PER_BATCH = 1 << 30
+
+
+def visit_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw visit records from Parquet files landing in ``landing_dir``, with the declared schema.
+
+    A batch takes files up to ``BYTES_PER_BATCH``, so many small files share
+    one; ``files_per_batch`` limits their number instead.
+    """
+    limit = ("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(VISIT_LOG_SCHEMA).option(*limit).parquet(landing_dir)
 
 
 def _features(stream: DataFrame, side_dir: str) -> DataFrame:
