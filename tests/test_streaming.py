@@ -45,3 +45,10 @@ def test_small_files_share_a_batch(spark, data_root, tmp_path):
     Inputs(spark, base).visit_log.limit(60).repartition(5).write.parquet(f"{tmp_path}/landing")
     streaming.shift_counts(streaming.visit_stream(spark, f"{tmp_path}/landing"), base, f"{tmp_path}/counts", f"{tmp_path}/ck")
     assert [p.name for p in (tmp_path / "counts").glob("batch_id=*")] == ["batch_id=0"]
+
+
+def test_ingest_takes_small_files_together(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    Inputs(spark, base).visit_log.limit(60).repartition(4).write.parquet(f"{tmp_path}/landing")
+    streaming.ingest_visits(streaming.visit_stream(spark, f"{tmp_path}/landing"), base, f"{tmp_path}/visits", f"{tmp_path}/ck")
+    assert [p.name for p in (tmp_path / "ck" / "commits").glob("[0-9]*")] == ["0"]
