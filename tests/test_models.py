@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from wardcast.models import trees
 from wardcast.models.arima import fit_arima
 from wardcast.models.estimators import forest_predictions, gbt_predictions, hist_gbt_predictions, tree_predictions
 from wardcast.models.trees import TrainingRows, grow
@@ -154,3 +155,16 @@ def test_arima_rejects_a_too_short_series():
 
     with pytest.raises(ValueError):
         fit_arima([1.0, 2.0, 3.0], 2, 2)
+
+
+def test_searching_by_row_and_by_cut_grow_the_same_trees(monkeypatch):
+    rng = np.random.default_rng(5)
+    X = np.column_stack([rng.normal(size=(300, 2)), rng.integers(0, 40, 300), rng.integers(0, 3, 300), np.ones(300)])
+    rows, y = TrainingRows(X), rng.integers(0, 50, (4, 300)).astype(float)
+    for features in (None, 2):
+        found = []
+        for cells_per_row in (0, np.inf):
+            monkeypatch.setattr(trees, "CELLS_PER_ROW", cells_per_row)
+            found.append(grow(rows, y, 9, [2, 4, 8, 20], [1, 2, 3, 10], max_features=features, rng=np.random.default_rng(1)))
+        for name in ("feature", "cut", "left", "value", "fitted"):
+            np.testing.assert_array_equal(getattr(found[0], name), getattr(found[1], name))
