@@ -168,3 +168,13 @@ def test_searching_by_row_and_by_cut_grow_the_same_trees(monkeypatch):
             found.append(grow(rows, y, 9, [2, 4, 8, 20], [1, 2, 3, 10], max_features=features, rng=np.random.default_rng(1)))
         for name in ("feature", "cut", "left", "value", "fitted"):
             np.testing.assert_array_equal(getattr(found[0], name), getattr(found[1], name))
+
+
+def test_leaf_cap_stops_growth_without_changing_the_tree(monkeypatch):
+    rng = np.random.default_rng(6)
+    rows, y = TrainingRows(rng.normal(size=(500, 3))), rng.integers(0, 90, (3, 500)).astype(float)
+    capped = grow(rows, y, np.inf, 2, 1, max_leaves=6)
+    monkeypatch.setattr(trees, "_cannot_stay", lambda gain, tree, kept: np.zeros(gain.size, dtype=bool))
+    whole = grow(rows, y, np.inf, 2, 1, max_leaves=6)
+    np.testing.assert_array_equal(capped.fitted, whole.fitted)
+    assert capped.left.size < whole.left.size / 4
