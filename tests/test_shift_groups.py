@@ -7,6 +7,9 @@ from wardcast.operators.rosters import demand_profile, roster_rows, unusual_shif
 from wardcast.operators.splits import eligible_series
 from wardcast.operators.windows import shift_counters
 from wardcast.plans import forecasting, reports
+from wardcast.plans.visits import counted_visits
+from wardcast.runtime import deal_rows
+from wardcast.sources.tables import Inputs
 
 VISITS = "visit_id long, hospital string, visit_date date, shift string, triage_level int, age int, is_male int"
 DAY = dt.date(2022, 3, 1)
@@ -79,3 +82,12 @@ def test_rosters_start_after_the_dropped_months(spark):
     summary = spark.createDataFrame([("A", d, "Día", 5) for d in days], "hospital string, visit_date date, shift string, patients long")
     assert [r.visit_date for r in roster_rows(summary).collect()] == [days[4]]
     assert [r.shifts for r in demand_profile(summary).collect()] == [1]
+
+
+def test_visits_are_dealt_once_into_parts_that_follow_the_log(spark, data_root, capsys):
+    base = f"{data_root}/sf0.001"
+    log = Inputs(spark, base).visit_log.repartition(3)
+    assert deal_rows(log, log, "hospital").rdd.getNumPartitions() == 24
+    counted_visits(spark, base).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan
