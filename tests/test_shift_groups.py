@@ -91,3 +91,9 @@ def test_visits_are_dealt_once_into_parts_that_follow_the_log(spark, data_root,
     counted_visits(spark, base).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_newest_records_are_found_in_one_shuffle_of_many_parts(spark, data_root, capsys):
+    reports.latest_record_per_visit(spark, f"{data_root}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan

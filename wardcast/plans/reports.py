@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.operators import activity, counts, quality
 from wardcast.plans.visits import clean_visits, raw_visit_log, visit_features
+from wardcast.runtime import deal_rows
 from wardcast.sources.tables import Inputs, RAW_TEXT_COLUMNS
 
 
@@ -151,7 +152,8 @@ def unlocated_hospitals(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_record_per_visit(spark: SparkSession, base: str) -> DataFrame:
     """Re-sent records collapsed to the newest copy of each visit."""
-    return quality.latest_record_per_visit(Inputs(spark, base).visit_log, RAW_TEXT_COLUMNS)
+    log = Inputs(spark, base).visit_log
+    return quality.latest_record_per_visit(deal_rows(log, log, *RAW_TEXT_COLUMNS), RAW_TEXT_COLUMNS)
 
 
 def approx_distinct_zones(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
