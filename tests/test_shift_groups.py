@@ -97,3 +97,9 @@ def test_newest_records_are_found_in_one_shuffle_of_many_parts(spark, data_root,
     reports.latest_record_per_visit(spark, f"{data_root}/sf0.001").explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_duplicates_are_found_in_one_shuffle_of_many_parts(spark, data_root, capsys):
+    reports.duplicate_rows(spark, f"{data_root}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan

@@ -9,6 +9,9 @@ from wardcast.plans.visits import clean_visits, raw_visit_log, visit_features
 from wardcast.runtime import deal_rows
 from wardcast.sources.tables import Inputs, RAW_TEXT_COLUMNS
 
+# Copies of a visit agree in these columns, so they meet in one part.
+COPY_KEY = ["visit_ts", "hospital", "health_zone"]
+
 
 def activity_report(spark: SparkSession, base: str) -> DataFrame:
     """Visits, triage mix, patient profile and yearly change per month and year, for every place."""
@@ -87,7 +90,7 @@ def missing_rows_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     """Sets of typed visits equal in every column but the id."""
-    return quality.duplicate_rows(visit_features(spark, base))
+    return quality.duplicate_rows(deal_rows(visit_features(spark, base), Inputs(spark, base).visit_log, *COPY_KEY))
 
 
 def distinct_counts(spark: SparkSession, base: str) -> DataFrame:
