@@ -224,7 +224,7 @@ def audit_visits(spark: SparkSession, base: str, output_dir: str | None = None)
         "null_cooccurrence": quality.null_cooccurrence(features, [("health_zone", "is_urban"), ("age", "is_male")]),
         "missing_by_month": quality.missing_by_month(features),
         "missing_rows_profile": quality.missing_rows_profile(features),
-        "duplicate_rows": quality.duplicate_rows(features),
+        "duplicate_rows": quality.duplicate_rows(deal_rows(features, features, *COPY_KEY)),
         "distinct_counts": quality.distinct_counts(features),
         "distinct_values_by": quality.distinct_values_by(features),
         "entity_coverage": quality.entity_coverage(features),
