@@ -2,6 +2,7 @@
 
 import tempfile
 
+from wardcast.sources import csv
 from wardcast.sources.csv import read_visits_csv, write_visits_csv
 from wardcast.sources.tables import RAW_TEXT_COLUMNS, VISIT_LOG_SCHEMA
 from wardcast.plans.stages import publish_visits_by_year, run_stages
@@ -20,6 +21,15 @@ def test_csv_round_trip_keeps_text_and_nulls_tokens(spark):
     assert back == expected
 
 
+def test_csv_export_is_split_into_files_of_limited_length(spark, monkeypatch):
+    monkeypatch.setattr(csv, "RECORDS_PER_FILE", 10)
+    rows = [(i, *(["x"] * len(RAW_TEXT_COLUMNS)), None) for i in range(35)]
+    path = tempfile.mkdtemp(prefix="csv-test-") + "/export"
+    write_visits_csv(spark.createDataFrame(rows, VISIT_LOG_SCHEMA).coalesce(1), path)
+    assert len(read_visits_csv(spark, path).inputFiles()) == 4
+    assert sorted(r.visit_id for r in read_visits_csv(spark, path).collect()) == list(range(35))
+
+
 def test_publish_by_year_reads_back_the_clean_visits(spark, data_root):
     base = f"{data_root}/sf0.001"
     out = tempfile.mkdtemp(prefix="publish-test-") + "/visits"

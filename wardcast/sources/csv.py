@@ -12,6 +12,8 @@ from wardcast.sources.tables import RAW_TEXT_COLUMNS
 CSV_SCHEMA = T.StructType(
     [T.StructField("visit_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS]
 )
+# A file is read whole by one task, so its size must not follow that of the table.
+RECORDS_PER_FILE = 500_000
 _CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
@@ -19,7 +21,8 @@ def write_visits_csv(visits: DataFrame, path: str) -> None:
     """Write visits as UTF-8 CSV with a header; fields holding ';', quotes or line breaks are quoted.
 
     Nulls are written as empty fields and white space is kept as it is (Spark
-    trims it by default when writing); the folder is replaced.
+    trims it by default when writing); the folder is replaced. A file holds up
+    to ``RECORDS_PER_FILE`` visits.
     """
     (
         visits.select(*[f.name for f in CSV_SCHEMA.fields])
@@ -28,6 +31,7 @@ def write_visits_csv(visits: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .csv(path)
     )
 
