@@ -30,6 +30,13 @@ def test_csv_export_is_split_into_files_of_limited_length(spark, monkeypatch):
     assert sorted(r.visit_id for r in read_visits_csv(spark, path).collect()) == list(range(35))
 
 
+def test_publish_by_year_deals_visits_into_many_parts(spark, data_root):
+    out = tempfile.mkdtemp(prefix="publish-test-") + "/visits"
+    publish_visits_by_year(spark, f"{data_root}/sf0.001", out)
+    files = spark.read.parquet(out).filter("year = 2022").inputFiles()
+    assert sum("year=2022" in f for f in files) > 1
+
+
 def test_publish_by_year_reads_back_the_clean_visits(spark, data_root):
     base = f"{data_root}/sf0.001"
     out = tempfile.mkdtemp(prefix="publish-test-") + "/visits"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast.operators import clean, summaries
 from wardcast.plans.visits import clean_visits
-from wardcast.runtime import new_work_dir
+from wardcast.runtime import deal_rows, new_work_dir
 from wardcast.sources.sinks import partition_report, read_marker, read_table_like, write_marker, write_table
 from wardcast.sources.tables import Inputs, table_path
 
@@ -84,8 +84,11 @@ def run_stages_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_visits_by_year(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
-    """Write the clean visits partitioned by year (replacing any earlier version) and report each partition."""
+    """Write the clean visits partitioned by year (replacing any earlier version) and report each partition.
+
+    Each task sorts its visits by year before it writes them, so they are dealt out first.
+    """
     out = output_dir or new_work_dir(spark, "visits-by-year")
     visits = clean_visits(spark, base)
-    write_table(visits, out, partition_by=["year"])
+    write_table(deal_rows(visits, Inputs(spark, base).visit_log, "visit_id"), out, partition_by=["year"])
     return partition_report(read_table_like(spark, out, visits))
