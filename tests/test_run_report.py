@@ -1,6 +1,7 @@
 """The report of all models on a small folder, with two candidates per model."""
 
 from collections import Counter
+from threading import Barrier
 
 import pytest
 
@@ -38,3 +39,17 @@ def test_one_candidate_is_chosen_per_hospital_and_model(spark, data_root, small_
             best[key] = r
     assert {(r.hospital, r.model): r.candidate for r in rows if r.chosen} == {k: r.candidate for k, r in best.items()}
     assert Counter(r.candidate for r in rows) == {1: len(best), 2: len(best)}
+
+
+def test_searches_of_all_models_run_at_the_same_time(spark, monkeypatch):
+    together = Barrier(3, timeout=20)
+
+    def stored(scores):
+        together.wait()  # breaks unless three searches are under way
+        return scores
+
+    monkeypatch.setattr(forecasting, "modelling_summary", lambda spark, base: None)
+    monkeypatch.setattr(forecasting.splits, "holdout_split", lambda summary: None)
+    monkeypatch.setattr(forecasting.forecast, "grid_scores", lambda split, model: spark.createDataFrame([], forecast.SCORE_SCHEMA))
+    monkeypatch.setattr(forecasting, "cut_lineage", stored)
+    assert forecasting.grid_search_scores_by_model(spark, "").count() == 0
