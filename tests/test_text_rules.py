@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from wardcast.functions.temporal import parse_visit_date, repair_time
-from wardcast.functions.text import trim_edges
+from wardcast.functions.text import parse_decimal, trim_edges
 from wardcast.operators.summaries import select_series
 from wardcast.operators.weather import nearest_station
 
@@ -28,3 +28,9 @@ def test_no_sites_give_no_stations(spark):
     sites = spark.createDataFrame([], "lat double, lon double")
     stations = spark.createDataFrame([(1, 40.0, -3.0, True)], "station_id long, lat double, lon double, has_hourly boolean")
     assert nearest_station(sites, stations).count() == 0
+
+
+def test_numbers_of_digits_alone_and_others_are_read_alike(spark):
+    texts = {"42": 42.0, "007": 7.0, " 42\t": 42.0, "+4.5": 4.5, ".5": 0.5, "42\n": 42.0, "4d": None, "1e3": None, "NaN": None, "": None, "٤٢": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_decimal(F.col("t")).alias("x")).collect()
+    assert {r.t: r.x for r in rows} == texts
