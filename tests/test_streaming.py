@@ -52,3 +52,17 @@ def test_ingest_takes_small_files_together(spark, data_root, tmp_path):
     Inputs(spark, base).visit_log.limit(60).repartition(4).write.parquet(f"{tmp_path}/landing")
     streaming.ingest_visits(streaming.visit_stream(spark, f"{tmp_path}/landing"), base, f"{tmp_path}/visits", f"{tmp_path}/ck")
     assert [p.name for p in (tmp_path / "ck" / "commits").glob("[0-9]*")] == ["0"]
+
+
+def test_counts_keep_at_most_one_state_per_core(spark, data_root, tmp_path):
+    landing, before = str(tmp_path / "landing"), spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        base = f"{data_root}/sf0.001"
+        Inputs(spark, base).visit_log.limit(50).write.parquet(landing)
+        streaming.shift_counts(streaming.visit_stream(spark, landing), base, str(tmp_path / "counts"), str(tmp_path / "kept"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "kept/state/0").iterdir() if p.name.isdigit()]) == cores

@@ -10,6 +10,9 @@ with the number of records.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,14 +79,31 @@ def _upsert_batches(result_dir: str):
     return write
 
 
+@contextmanager
+def _one_state_per_core(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their aggregates in one part per core, or fewer if the session says so.
+
+    Every part is loaded and committed with each batch, which for few keys takes
+    longer than counting. A restarted query keeps the number it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _run_update(agg: DataFrame, result_dir: str, checkpoint_dir: str) -> None:
-    query = (
+    writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_upsert_batches(result_dir))
         .trigger(availableNow=True)
-        .start()
     )
+    with _one_state_per_core(agg.sparkSession):
+        query = writer.start()
     query.awaitTermination()
 
 
